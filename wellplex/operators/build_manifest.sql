@@ -1,0 +1,28 @@
+-- Full manifest: every imaged site of every treated well.
+WITH p AS (SELECT DISTINCT Metadata_Source, Metadata_Plate, Metadata_Batch, Metadata_PlateType FROM plate),
+w AS (SELECT DISTINCT Metadata_Source, Metadata_Plate, Metadata_Well, Metadata_JCP2022 FROM well),
+c AS (SELECT DISTINCT Metadata_JCP2022, Metadata_InChIKey, Metadata_InChI FROM compound),
+wells AS (
+  SELECT w.Metadata_Source, w.Metadata_Plate, w.Metadata_Well, p.Metadata_Batch, p.Metadata_PlateType,
+         c.Metadata_InChIKey, c.Metadata_InChI
+  FROM w JOIN p ON w.Metadata_Source = p.Metadata_Source AND w.Metadata_Plate = p.Metadata_Plate
+         JOIN c ON w.Metadata_JCP2022 = c.Metadata_JCP2022),
+ld AS (SELECT DISTINCT * FROM load_data),
+sites AS (
+  SELECT ld.*, wells.Metadata_PlateType, wells.Metadata_InChIKey, wells.Metadata_InChI
+  FROM wells JOIN ld ON wells.Metadata_Source = ld.Metadata_Source AND wells.Metadata_Batch = ld.Metadata_Batch
+                    AND wells.Metadata_Plate = ld.Metadata_Plate AND wells.Metadata_Well = ld.Metadata_Well),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Metadata_Source
+            ORDER BY Metadata_Batch, Metadata_Plate, Metadata_Well,
+                     TRY_CAST(Metadata_Site AS BIGINT) NULLS FIRST, Metadata_Site) - 1 AS position
+  FROM sites)
+SELECT Metadata_Source || '__' || Metadata_Batch || '__' || Metadata_Plate || '__' || Metadata_Well || '__' || Metadata_Site AS id,
+       Metadata_Source || '_snakemake_batch_' || CAST(position // 250 AS VARCHAR) AS snakemake_batch,
+       Metadata_Source, Metadata_PlateType, Metadata_InChIKey, Metadata_InChI,
+       PathName_OrigAGP || FileName_OrigAGP AS s3_OrigAGP,
+       PathName_OrigDNA || FileName_OrigDNA AS s3_OrigDNA,
+       PathName_OrigER || FileName_OrigER AS s3_OrigER,
+       PathName_OrigMito || FileName_OrigMito AS s3_OrigMito,
+       PathName_OrigRNA || FileName_OrigRNA AS s3_OrigRNA
+FROM ranked
