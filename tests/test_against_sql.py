@@ -6,10 +6,23 @@ from compare import assert_same
 from conftest import duck
 from wellplex import sql
 from wellplex.plans import manifest as manifest_jobs
+from wellplex.plans import selection as selection_jobs
 
 CASES = {
-    "build_manifest": manifest_jobs.build_manifest,
+    name: getattr(manifest_jobs, name)
+    for name in [
+        "build_manifest", "write_manifest", "assign_batches", "index_in_batch", "manifest_slice",
+        "distinct_units", "lookup_unique", "scan_load_data", "site_id", "channel_urls",
+        "artifact_paths", "plate_urls", "parse_site_id",
+    ]
 }
+CASES.update({
+    name: getattr(selection_jobs, name)
+    for name in [
+        "read_selection", "resolve_predicates", "apply_selection", "selection_to_manifest",
+        "selection_size_estimate",
+    ]
+})
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -1,26 +1,27 @@
-"""Access to the plain-SQL statements kept beside the operators.
+"""The plain-SQL statements kept beside the jobs.
 
-Several operators carry a ``.sql`` file next to their module that states the
-same result directly over the raw tables (each registered as a view under
-its table name). They document what an operator returns and let the Spark
-plan be checked against an independent engine.
+Each ``*_sql`` module next to a jobs module states, as ``NAME_SQL``
+constants, the result of the job ``name`` directly over the raw tables
+(each registered as a view under its table name). They document what a job
+returns and let the Spark plan be checked against an independent engine.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-
-def statement(module: str, name: str) -> str:
-    """Text of ``{name}.sql`` in the package folder ``wellplex.{module}``."""
-    return resources.files(f"wellplex.{module}").joinpath(f"{name}.sql").read_text()
+import importlib
+import pkgutil
 
 
 def all_statements() -> dict[str, str]:
-    """Every ``.sql`` statement of the library, keyed by its file name."""
+    """Every statement of the library, keyed by the job it describes."""
+    import wellplex.plans as plans
+
     out: dict[str, str] = {}
-    for module in ("operators", "plans", "streaming"):
-        for entry in resources.files(f"wellplex.{module}").iterdir():
-            if entry.name.endswith(".sql"):
-                out[entry.name[:-4]] = entry.read_text()
+    for mod in pkgutil.iter_modules(plans.__path__):
+        if not mod.name.endswith("_sql"):
+            continue
+        m = importlib.import_module(f"wellplex.plans.{mod.name}")
+        for attr, value in vars(m).items():
+            if attr.endswith("_SQL") and isinstance(value, str) and not attr.startswith("_"):
+                out[attr[: -len("_SQL")].lower()] = value
     return out
