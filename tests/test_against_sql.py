@@ -6,6 +6,7 @@ from compare import assert_same
 from conftest import duck
 from wellplex import sql
 from wellplex.plans import manifest as manifest_jobs
+from wellplex.plans import metadata as metadata_jobs
 from wellplex.plans import selection as selection_jobs
 
 CASES = {
@@ -16,6 +17,13 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES.update({
+    name: getattr(metadata_jobs, name)
+    for name in [
+        "wells_per_plate", "design_quota_sample", "sampled_wells_per_source", "dropped_wells",
+        "scan_dimensions", "load_data_audit",
+    ]
+})
 CASES.update({
     name: getattr(selection_jobs, name)
     for name in [
