@@ -22,6 +22,8 @@ def _norm(v):
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     if isinstance(v, bytearray):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 

@@ -6,6 +6,7 @@ from compare import assert_same
 from conftest import duck
 from wellplex import sql
 from wellplex.plans import manifest as manifest_jobs
+from wellplex.plans import cells as cell_jobs
 from wellplex.plans import metadata as metadata_jobs
 from wellplex.plans import selection as selection_jobs
 
@@ -17,6 +18,14 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES.update({
+    name: getattr(cell_jobs, name)
+    for name in [
+        "scan_cells", "channel_name", "count_cells", "batch_source", "cells_to_plate_stores",
+        "cells_to_compound_stores", "compound_site_index", "compound_cell_counts", "plate_store_compaction",
+        "compact_per_site", "publish_by_plate",
+    ]
+})
 CASES.update({
     name: getattr(metadata_jobs, name)
     for name in [
