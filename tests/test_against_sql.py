@@ -8,6 +8,7 @@ from wellplex import sql
 from wellplex.plans import manifest as manifest_jobs
 from wellplex.plans import cells as cell_jobs
 from wellplex.plans import metadata as metadata_jobs
+from wellplex.plans import runs as run_jobs
 from wellplex.plans import selection as selection_jobs
 
 CASES = {
@@ -18,6 +19,15 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES.update({
+    name: getattr(run_jobs, name)
+    for name in [
+        "plate_catalog", "ordered_plates", "layout_comparison", "tier_path", "target_key", "release_metadata",
+        "release_and_job_list", "scan_jobs", "incomplete_jobs", "job_summary", "ledger_repair_run",
+        "transfer_summary", "plate_transfer_run", "log_line", "transfer_durations", "resume_after_stop",
+        "progress_report", "daily_throughput", "pending_batches",
+    ]
+})
 CASES.update({
     name: getattr(cell_jobs, name)
     for name in [

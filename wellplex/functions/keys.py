@@ -201,9 +201,9 @@ LOG_LINE_PATTERN = r"^\[(\d{8}-\d{6})\] (.*)$"
 
 
 def log_time(line: Column | str) -> Column:
-    """Time read back from a log line, null when the line is not one."""
+    """Time of a log line read as UTC; null when the line is not one."""
     stamp = F.regexp_extract(_c(line), LOG_LINE_PATTERN, 1)
-    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(LOG_TIME_FORMAT))
+    return F.try_to_timestamp(F.concat(F.nullif(stamp, F.lit("")), F.lit("Z")), F.lit(LOG_TIME_FORMAT + "X"))
 
 
 def equivalent_diameter(area: Column | str) -> Column:
