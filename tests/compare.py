@@ -3,12 +3,17 @@
 import datetime
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, memoryview):
+        v = bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

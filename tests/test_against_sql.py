@@ -7,6 +7,7 @@ from conftest import duck
 from wellplex import sql
 from wellplex.plans import manifest as manifest_jobs
 from wellplex.plans import cells as cell_jobs
+from wellplex.plans import images as image_jobs
 from wellplex.plans import metadata as metadata_jobs
 from wellplex.plans import runs as run_jobs
 from wellplex.plans import selection as selection_jobs
@@ -19,6 +20,10 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES.update({
+    name: getattr(image_jobs, name)
+    for name in ["fetch_objects", "missing_objects", "image_store_audit", "bucket_key", "plate_qc_summary"]
+})
 CASES.update({
     name: getattr(run_jobs, name)
     for name in [
