@@ -11,6 +11,7 @@ from wellplex.plans import images as image_jobs
 from wellplex.plans import metadata as metadata_jobs
 from wellplex.plans import runs as run_jobs
 from wellplex.plans import selection as selection_jobs
+from wellplex.streaming import ledger as stream_jobs
 
 CASES = {
     name: getattr(manifest_jobs, name)
@@ -20,6 +21,7 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES.update({name: getattr(stream_jobs, name) for name in ["job_status_stream", "progress_stream"]})
 CASES.update({
     name: getattr(image_jobs, name)
     for name in ["fetch_objects", "missing_objects", "image_store_audit", "bucket_key", "plate_qc_summary"]
