@@ -83,10 +83,16 @@ def well_sites(wells: DataFrame, load_data: DataFrame, extra_keys: list[str] | N
     Wells are joined to the load data on source, batch, plate and well;
     identical repeated load-data rows count once. ``extra_keys`` columns of
     ``wells`` (such as a spec id) are carried along.
+
+    The site rows are hash-partitioned by plate once: removing repeated rows,
+    the join with the (broadcast) wells and the per-plate ranking of
+    :func:`assign_batches` then all reuse that one exchange. A plate holds
+    at most a few thousand sites, so no partition key is hot even when one
+    imaging batch holds a large share of all sites.
     """
     extra = list(extra_keys or [])
     w = wells.select(*extra, *WELL_KEYS, "Metadata_PlateType", "Metadata_InChIKey", "Metadata_InChI")
-    return w.join(distinct_sites(load_data), WELL_KEYS)
+    return w.join(distinct_sites(load_data.repartition(*PLATE_KEYS)), WELL_KEYS)
 
 
 def site_number(site: Column | str = SITE) -> Column:
