@@ -1,4 +1,4 @@
-"""Image decoding, plane ingest, shape checks and stacks against Python references."""
+"""Image decoding, plane ingest, shape checks and stacks against plain Python."""
 
 import numpy as np
 from hypothesis import given, settings
@@ -31,7 +31,7 @@ def test_bad_bodies_raise():
             decode_tiff(bad)
 
 
-def _reference_planes(root):
+def _expected_planes(root):
     con = duck(root)
     manifest = con.execute(sql.all_statements()["build_manifest"]).df()
     objects = dict(con.execute("SELECT url, content FROM image_objects").fetchall())
@@ -59,7 +59,7 @@ def _reference_planes(root):
 
 
 def test_ingest_images_and_site_shapes(spark, root):
-    manifest, want = _reference_planes(root)
+    manifest, want = _expected_planes(root)
     got = {(r.id, r.channel): (r.status, r.height, r.width, tuple(r.pixels) if r.pixels is not None else None)
            for r in jobs.ingest_images(spark, root).collect()}
     assert got == want
@@ -76,7 +76,7 @@ def test_ingest_images_and_site_shapes(spark, root):
 
 
 def test_batch_shapes(spark, root):
-    manifest, want = _reference_planes(root)
+    manifest, want = _expected_planes(root)
     order = {r.id: (r.snakemake_batch, r.index) for r in
              duck(root).execute(sql.all_statements()["index_in_batch"]).df().itertuples()}
     stacks = {}
