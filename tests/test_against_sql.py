@@ -21,6 +21,7 @@ CASES = {
         "artifact_paths", "plate_urls", "parse_site_id",
     ]
 }
+CASES["read_selection_quarantined"] = selection_jobs.read_selection_quarantined
 CASES.update({name: getattr(stream_jobs, name) for name in ["job_status_stream", "progress_stream"]})
 CASES.update({
     name: getattr(image_jobs, name)

@@ -24,6 +24,8 @@ parsed AS (
 
 READ_SELECTION_SQL = "WITH " + _PARSED + "SELECT * FROM parsed"
 
+READ_SELECTION_QUARANTINED_SQL = READ_SELECTION_SQL
+
 _RESOLVED = "WITH " + _PARSED + "," + TREATED_WELLS + """,
 vals AS (
   SELECT DISTINCT col, val FROM (
