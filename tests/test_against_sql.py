@@ -64,3 +64,13 @@ CASES.update({
 def test_job_matches_sql(spark, root, name):
     con = duck(root)
     assert_same(CASES[name](spark, root), con, sql.all_statements()[name])
+
+
+def test_rerun_sites_cover_only_unfinished_batches(spark, root):
+    got = run_jobs.rerun_sites(spark, root)
+    resume = {r.snakemake_batch: r.restart_stage for r in run_jobs.resume_after_stop(spark, root).collect()}
+    manifest = manifest_jobs.build_manifest(spark, root)
+    rows = got.select("id", "snakemake_batch", "restart_stage").collect()
+    assert all(resume[r.snakemake_batch] == r.restart_stage for r in rows)
+    want = manifest.where(manifest.snakemake_batch.isin(list(resume) or [""])).count()
+    assert len(rows) == want

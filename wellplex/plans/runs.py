@@ -220,3 +220,11 @@ def progress_report(spark: SparkSession, root: str) -> DataFrame:
 def daily_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Work batches finishing each stage per day."""
     return R.daily_throughput(_listing(spark, root))
+
+
+def rerun_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest sites of every unfinished work batch with the stage to
+    restart from; sites of finished batches are left out, so their outputs
+    stay untouched."""
+    todo = R.resume_after_stop(_listing(spark, root)).select("snakemake_batch", "restart_stage")
+    return build_manifest(spark, root).join(todo, "snakemake_batch")
