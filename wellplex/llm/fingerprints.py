@@ -42,8 +42,14 @@ def _signatures_of(texts: pa.Array) -> np.ndarray:
         return total.reshape(-1, _PLACES)
     runs = Stretches(BYTE_VALUES[data])
     many = np.where(size > 0, np.maximum(size - _KMER + 1, 1), 0)
-    starts, text = ranges(bounds[:-1], many), np.repeat(np.arange(len(texts)), many)
-    hashes = runs.of(starts, np.minimum(starts + _KMER, bounds[text + 1]))
+    text = np.repeat(np.arange(len(texts)), many)
+    if size.min() >= _KMER:
+        whole = np.ones(len(data) - _KMER + 1, bool)
+        whole[(bounds[1:-1, None] - np.arange(1, _KMER)).ravel()] = False
+        hashes = runs.every(_KMER)[whole]
+    else:  # a shorter text is one k-mer
+        starts = ranges(bounds[:-1], many)
+        hashes = runs.of(starts, np.minimum(starts + _KMER, bounds[text + 1]))
     numbered = _numbered(hashes, text)
     place = (numbered >> np.uint64(64 - _PLACES_BITS)).astype(np.int64) + text * _PLACES
     # The least of each place are among the small values, but for a few texts, which keep all.
@@ -65,7 +71,7 @@ def _signatures_of(texts: pa.Array) -> np.ndarray:
 
 def _signatures(texts: pa.Array) -> pa.Array:
     out: list[str] = []
-    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 19):
+    for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 16):
         for k in range(0, len(batch), 4096):  # so many texts that their numbers fit in a sort key
             digits = _signatures_of(batch.column("text").slice(k, 4096)).astype(">u4").tobytes().hex()
             out += (digits[i : i + 8 * _PLACES] for i in range(0, len(digits), 8 * _PLACES))
