@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wellplex.llm.arrays import Stretches, Words, mix, ranges, slices, word_table
 from wellplex.llm.components import connected_components
-from wellplex.llm.store import Records, packed, parts, stored, text_tag, unpacked
+from wellplex.llm.store import Records, parts, stored, text_tag, texts_of, unpacked
 
 #: Words are what white space leaves.
 _TABLE = word_table([0x20, *range(0x09, 0x0E)])
@@ -215,7 +215,7 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
     units = members.join(size, "root").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
         "doc", "tag", "node", F.xxhash64("root", F.least(block, other), F.greatest(block, other)).alias("unit")
     )
-    texts = docs.select(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "tag", packed("text").alias("text"))
+    texts = texts_of(docs.withColumn("doc", F.coalesce("doc", F.lit(-(1 << 63)))), members.select("doc", "tag"))
     groups = parts(docs, 1 << 21, members.agg(F.sum("n")).first()[0] or 0)
     links = texts.join(units, ["doc", "tag"]).select("node", "unit", "text", F.pmod("unit", F.lit(groups)).alias("group"))
     linked = connected_components(links.groupBy("group").applyInArrow(_links(words, percent), "a bigint, b bigint"))

@@ -47,6 +47,27 @@ def packed(text: Column | str) -> Column:
     return F.arrow_udf(_pack, "binary")(text)
 
 
+def texts_of(docs: DataFrame, members: DataFrame, bits: int = 23) -> DataFrame:
+    """The packed texts (doc, tag, text) that `members` (doc, tag) may join with, and few others.
+
+    A bitmap of fixed size holds the hashes of all members and goes to all tasks, so most other texts
+    stay out of the shuffle. With more members than it can tell apart, more texts pass.
+    """
+    place = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 << bits))
+    maps = members.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    whole = np.zeros(((1 << bits) // 32768 + 2, 4096), np.uint8)
+    for k, found in maps:
+        whole[k] = np.frombuffer(found, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(whole)
+
+    def may_join(places: pa.Array, numbers: pa.Array) -> pa.Array:
+        at, k = places.to_numpy(), numbers.to_numpy()
+        return pa.array((shared.value[k, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    there = F.arrow_udf(may_join, "boolean")(F.bitmap_bit_position(place), F.bitmap_bucket_number(place))
+    return docs.filter(there).select("doc", "tag", packed("text").alias("text"))
+
+
 def unpacked(frames: pa.Array) -> pa.Array:
     """The bytes of packed texts."""
     unpack = zstandard.ZstdDecompressor().decompress
