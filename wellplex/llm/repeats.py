@@ -9,8 +9,9 @@ leave as soon as their string is unique:
    the rank of the short string. Unique ones leave.
 2. Ranks grow to all that the windows of a position cover. Where this string came earlier, all its
    windows are repeats.
-3. Where only part of it did, each window is ranked by the pair of ranks of its halves, and sorted
-   once more.
+3. Where only part of it did, ranks grow from the positions of a few windows each, and then of every
+   single window: pairs of the rank of what these windows share and of what they cover are sorted
+   once more. Those whose shared string is unique leave.
 
 Ranks are 64-bit hashes, and each comparison needs two of them to agree.
 """
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellplex.llm.arrays import BYTE_VALUES, Stretches, flat, mix, ranges, slices, sliding_minimum
-from wellplex.llm.store import Records, packed, parts, stored, text_tag, unpacked
+from wellplex.llm.store import Records, packed, parts, stored, text_tag, texts_of, unpacked
 
-_SEED = 32
-_ROW = [("rank", "u8"), ("next_rank", "u8"), ("doc", "i8"), ("tag", "u4"), ("start", "u4"), ("windows", "u2"), ("known", "u1")]
-_FOUND = "doc bigint, tag bigint, start bigint, windows int, seen boolean"
+_SEED = 24
+#: How many windows are ranked together, from one round to the next.
+_STEPS = (8, 1)
+_ROW = [("rank", "u8"), ("next_rank", "u8"), ("doc", "i8"), ("tag", "u4"), ("start", "u4"), ("windows", "u2"), ("chosen", "u2"), ("known", "u1")]
+_FOUND = "doc bigint, tag bigint, start bigint, windows int, chosen bigint, seen boolean"
 
 
 def _runs(data: np.ndarray, texts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -77,9 +80,9 @@ def _compared(table: pa.Table) -> pa.Table:
     group = np.cumsum(at.new_rank) - 1
     partly = at.new_pair & (np.bincount(group, at.new_pair)[group] > 1) if len(group) else at.new_pair
     keep = at.seen | partly
-    out = {c: np.concatenate([known[c], at.rows[c][keep]]) for c in ("doc", "tag", "start", "windows")}
+    out = {c: np.concatenate([known[c], at.rows[c][keep]]) for c in ("doc", "tag", "start", "windows", "chosen")}
     seen = np.concatenate([known["known"] == 1, at.seen[keep]])
-    types = {"doc": np.int64, "tag": np.int64, "start": np.int64, "windows": np.int32}
+    types = {"doc": np.int64, "tag": np.int64, "start": np.int64, "windows": np.int32, "chosen": np.int64}
     return pa.table({c: pa.array(x.astype(types[c])) for c, x in out.items()} | {"seen": pa.array(seen)})
 
 
@@ -93,8 +96,10 @@ def _send(out: Records, rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]
     so a string that fills the corpus takes one row of each slice there, and the rest goes anywhere.
     """
     at = _Sorted(rows)
-    spread = mix(at.rows["start"].astype(np.uint64) + at.rows["doc"].astype(np.uint64))
-    yield from out.add(np.where(at.seen, spread, mix(at.rows["rank"])), **at.rows, known=at.seen)
+    seen = np.empty(len(at.order), bool)
+    seen[at.order] = at.seen
+    spread = mix(rows["start"].astype(np.uint64) + rows["doc"].astype(np.uint64))
+    yield from out.add(np.where(seen, spread, mix(rows["rank"])), **rows, known=seen)
 
 
 def repeated_runs(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -123,38 +128,57 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
                 "tag": batch.column("tag").to_numpy(zero_copy_only=False)[text],
                 "start": starts - texts[text],
                 "windows": windows,
+                "chosen": chosen - starts,
             }
             yield from _send(out, rows)
         yield from out.rest()
 
-    found = stored(_exchange(docs.mapInArrow(positions, Records.schema)))
-    partly = found.filter("not seen").groupBy("doc", "tag").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs"))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, half = Records(_ROW, buckets), min_bytes // 2
-        for batch in batches:
-            for row in range(len(batch)):
-                data, _ = flat(unpacked(batch.column("text").slice(row, 1)))
-                runs = batch.column("runs").slice(row, 1).flatten()
-                first, many = (runs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-                starts = ranges(first, many)
-                ranks = Stretches(BYTE_VALUES[data])
-                left, right = ranks.of(starts, starts + half), ranks.of(starts + half, starts + min_bytes)
-                yield from out.add(
-                    left ^ mix(right),
-                    rank=left,
-                    next_rank=right,
-                    doc=np.full(len(starts), batch.column("doc")[row].as_py()),
-                    tag=np.full(len(starts), batch.column("tag")[row].as_py()),
-                    start=starts,
-                    windows=1,
-                    known=0,
-                )
-        yield from out.rest()
+    def grown(step: int):
+        def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = Records(_ROW, buckets)
+            for batch in batches:
+                for row in range(len(batch)):
+                    data, _ = flat(unpacked(batch.column("text").slice(row, 1)))
+                    runs = batch.column("runs").slice(row, 1).flatten()
+                    first, many, chosen = (runs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
+                    starts, many, chosen = _split(first, many, first + chosen, step)
+                    ranks = Stretches(BYTE_VALUES[data])
+                    group = (chosen - starts) // step
+                    last = chosen - step * group  # the last window that the group could have
+                    rows = {
+                        "rank": ranks.of(last, last - step + 1 + min_bytes) ^ mix(group.astype(np.uint64)),
+                        "next_rank": ranks.of(starts, starts + many - 1 + min_bytes) ^ mix((chosen - starts).astype(np.uint64)),
+                        "doc": np.full(len(starts), batch.column("doc")[row].as_py()),
+                        "tag": np.full(len(starts), batch.column("tag")[row].as_py()),
+                        "start": starts,
+                        "windows": many,
+                        "chosen": chosen - starts,
+                    }
+                    yield from out.add(mix(rows["rank"]), **rows, known=0)
+            yield from out.rest()
+
+        return windows
 
-    texts = docs.select("doc", "tag", packed("text").alias("text"))
-    single = _exchange(texts.join(partly, ["doc", "tag"]).select("doc", "tag", "text", "runs").mapInArrow(windows, Records.schema))
-    return found.filter("seen").unionByName(single.filter("seen")).drop("seen")
+    found = stored(_exchange(docs.mapInArrow(positions, Records.schema)))
+    seen = found.filter("seen")
+    for step in _STEPS:
+        runs = F.collect_list(F.struct("start", "windows", "chosen")).alias("runs")
+        partly = found.filter("not seen").groupBy("doc", "tag").agg(runs)
+        texts = texts_of(docs, found.filter("not seen").select("doc", "tag"))
+        rows = texts.join(partly, ["doc", "tag"]).select("doc", "tag", "text", "runs")
+        found = stored(_exchange(rows.mapInArrow(grown(step), Records.schema)))
+        seen = seen.unionByName(found.filter("seen"))
+    return seen.select("doc", "tag", "start", "windows")
+
+
+def _split(first: np.ndarray, many: np.ndarray, chosen: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
+    """Cuts runs of windows where their distance from the chosen position is a multiple of `step`, so that equal strings are cut alike."""
+    starts = ranges(first, many)
+    run = np.repeat(np.arange(len(first)), many)
+    new = np.ones(len(starts), bool)
+    new[1:] = (run[1:] != run[:-1]) | ((chosen[run[1:]] - starts[1:]) % step == step - 1)
+    at = np.flatnonzero(new)
+    return starts[at], np.diff(at, append=len(starts)), chosen[run[at]]
 
 
 def _without(min_bytes: int):
