@@ -1,9 +1,10 @@
 """Extracts the main text of web pages with a graphical model over the tree of the page.
 
-Every block element is a node that is content or not. Potentials tie a child to its parent, and each
-node to what is seen of it: tag, words of its class and id, length of its text, share of links. Both
-are counts from labelled pages. Messages passed up and down the tree (sum-product) give the
-probability that a node is content; its text stays if that is at least one half.
+Every block element is a node: structure that holds the content, content, or furniture, such as a
+menu. Potentials tie a child to its parent, and each node to what is seen of it: tag, words of its
+class and id, length of its text, share of links. Both are counts from labelled pages. Messages passed
+up and down the tree (sum-product) give the probability that a node is content; its text stays if
+that is at least one half.
 
 Pages that mark their article label themselves: what is in it is content, but for parts whose markup
 names something else.
@@ -16,11 +17,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_STRUCTURE, _CONTENT, _FURNITURE = _KINDS = range(3)
 _ARTICLE = {"article", "main"}
 #: Elements without an end.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,6 +38,8 @@ _FURNITURE_WORDS = {
     "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Log odds of a node that markup names as furniture.
+_NAMED = 100.0
 #: Open elements that the start of another one ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
@@ -87,7 +92,7 @@ class _Page(HTMLParser):
         self.hidden += tag in _HIDDEN
         self.in_link += tag == "a"
         if tag not in _INLINE:
-            words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in _WORD.findall(value.lower())}
+            words = {w for name, value in attrs if tag not in ("html", "body") and name in ("class", "id", "role") and value for w in _WORD.findall(value.lower())}
             self.parents.append(self.node)
             self.tags.append(tag)
             self.seen.append([f"tag:{tag}", *(f"word:{w}" for w in sorted(words))])
@@ -123,55 +128,60 @@ class _Page(HTMLParser):
         ]
 
     def labels(self) -> list[int] | None:
-        """Which nodes are content, if the page marks its article."""
-        if not _ARTICLE & {*self.tags}:
+        """The kind of each node, if the page marks its article."""
+        articles = [k for k, tag in enumerate(self.tags) if tag in _ARTICLE]
+        if not articles:
             return None
-        out = [0]
+        around = {0}
+        for k in articles:
+            while k := self.parents[k]:
+                around.add(k)
+        out = [_STRUCTURE]
         for k in range(1, len(self.tags)):
-            other = self.tags[k] in _FURNITURE_TAGS or any(x[5:] in _FURNITURE_WORDS for x in self.seen[k][1:])
-            # what is in an article and named otherwise, stays so down to its leaves
-            inside = self.tags[k] in _ARTICLE or out[self.parents[k]]
-            out.append(int(bool(inside) and not other))
+            above = out[self.parents[k]]
+            named = self.tags[k] in _FURNITURE_TAGS or any(x[5:] in _FURNITURE_WORDS for x in self.seen[k][1:])
+            if above == _FURNITURE or (named and k not in around):
+                out.append(_FURNITURE)
+            elif self.tags[k] in _ARTICLE or above == _CONTENT:
+                out.append(_CONTENT)
+            else:
+                out.append(_STRUCTURE if k in around else _FURNITURE)
         return out
 
 
-Model = dict[str, tuple[float, float]]
+Model = dict[str, tuple[float, ...]]
 
 
-def _marginals(page: _Page, model: Model) -> list[float]:
+def _scaled(values: list[float]) -> list[float]:
+    total = sum(values) or 1.0
+    return [max(x / total, 1e-200) for x in values]
+
+
+def _content(page: _Page, model: Model) -> list[float]:
     """The probability of each node to be content, by messages up the tree and down again."""
-    same_0, same_1 = model["below:0"], model["below:1"]
+    below = [model[f"below:{kind}"] for kind in _KINDS]
     up = []
     for seen in page.features():
-        no = yes = 0.0
-        for x in seen:
-            a, b = model.get(x, (0.0, 0.0))
-            no, yes = no + a, yes + b
-        top = max(no, yes)
-        up.append([math.exp(max(no - top, -300)), math.exp(max(yes - top, -300))])
-    sent = [(1.0, 1.0)] * len(up)
+        logs = [sum(x) for x in zip(*(model[x] for x in seen if x in model), strict=True)] or [0.0] * len(_KINDS)
+        top = max(logs)
+        up.append(_scaled([math.exp(max(x - top, -300)) for x in logs]))
+    sent = [[1.0] * len(_KINDS)] * len(up)
     for k in range(len(up) - 1, 0, -1):
-        no, yes = up[k]
-        a, b = same_0[0] * no + same_0[1] * yes, same_1[0] * no + same_1[1] * yes
-        sent[k] = a / (a + b), b / (a + b)
-        above = up[page.parents[k]]
-        no, yes = above[0] * sent[k][0], above[1] * sent[k][1]
-        above[0], above[1] = no / (no + yes), yes / (no + yes)
-    root_no, root_yes = up[0][0] * model["root"][0], up[0][1] * model["root"][1]
-    out = [root_yes / (root_no + root_yes)]
+        own = up[k]
+        sent[k] = _scaled([sum(map(mul, to, own)) for to in below])
+        up[page.parents[k]] = _scaled(list(map(mul, up[page.parents[k]], sent[k])))
+    out = [_scaled(list(map(mul, up[0], model["root"])))]
     for k in range(1, len(up)):
-        above = out[page.parents[k]]
-        no, yes = (1 - above) / max(sent[k][0], 1e-300), above / max(sent[k][1], 1e-300)
-        a = up[k][0] * (no * same_0[0] + yes * same_1[0])
-        b = up[k][1] * (no * same_0[1] + yes * same_1[1])
-        out.append(b / (a + b))
-    return out
+        rest = [x / y for x, y in zip(out[page.parents[k]], sent[k], strict=True)]
+        down = [sum(x * to[kind] for x, to in zip(rest, below, strict=True)) for kind in _KINDS]
+        out.append(_scaled(list(map(mul, up[k], down))))
+    return [x[_CONTENT] for x in out]
 
 
 def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000) -> Model:
     """Counts what labelled pages show, in a sample of about `max_pages` pages spread by a hash.
 
-    Names of furniture have counts to begin with, so that they tell even where no page has them.
+    Names of furniture aren't learned; they outweigh the text of many nodes.
     """
     pages = pages.select(F.col(html).alias("html")).filter(F.col("html").isNotNull())
     share = max_pages / max(max_pages, pages.count())
@@ -193,20 +203,20 @@ def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000)
     counts: Counter[tuple[str, int]] = Counter()
     for x, label, n in sample.mapInArrow(count, "seen string, label int, n bigint").groupBy("seen", "label").agg(F.sum("n")).collect():
         counts[x, label] += n
-    nodes = [max(100, sum(n for (x, y), n in counts.items() if y == label and x.startswith("tag:"))) for label in (0, 1)]
+    nodes = [max(100, sum(n for (x, y), n in counts.items() if y == kind and x.startswith("tag:"))) for kind in _KINDS]
     named = {f"tag:{x}" for x in _FURNITURE_TAGS} | {f"word:{x}" for x in _FURNITURE_WORDS}
-    for x in named:
-        counts[x, 0] += nodes[0] // 10
-    for x in _ARTICLE:
-        counts[f"tag:{x}", 1] += nodes[1] // 10
+    seen = {x for x, _ in counts if ":" in x and not x.startswith("below:")} | {f"tag:{x}" for x in (*_ARTICLE, "h1", "h2", "h3", "p")}
     model = {}
-    for x in {x for x, _ in counts}:
-        if x == "root" or x.startswith("below:"):
-            continue
-        model[x] = tuple(math.log((counts[x, y] + 1) / (nodes[y] + 2)) for y in (0, 1))
-    for x, first in (("root", (9, 1)), ("below:0", (95, 5)), ("below:1", (5, 95))):
-        both = [counts[x, y] + first[y] for y in (0, 1)]
-        model[x] = both[0] / sum(both), both[1] / sum(both)
+    for x in seen - named:
+        odds = [math.log((counts[x, y] + 1) / (nodes[y] + 2)) for y in _KINDS]
+        # Furniture of all pages is richer than what stands around marked articles.
+        odds[_FURNITURE] = max(odds[_FURNITURE], odds[_CONTENT] - 1)
+        model[x] = tuple(odds)
+    for x in named:
+        model[x] = (-_NAMED, -_NAMED, 0.0)
+    for x, first in (("root", (98, 1, 1)), (f"below:{_STRUCTURE}", (5, 5, 5)), (f"below:{_CONTENT}", (0.01, 95, 5)), (f"below:{_FURNITURE}", (0.01, 0.01, 100))):
+        both = [counts[x, y] + first[y] for y in _KINDS]
+        model[x] = tuple(n / sum(both) for n in both)
     return model
 
 
@@ -217,7 +227,7 @@ def main_text(model: Model, html: Column) -> Column:
         out = []
         for html in pages:
             page = _Page(html.as_py() or "")
-            content = _marginals(page, model)
+            content = _content(page, model)
             blocks = (_SPACE.sub(" ", "".join(parts)).strip() for node, parts in page.blocks if content[node] >= 0.5)
             out.append("\n".join(x for x in blocks if x))
         return pa.array(out, pa.string())
