@@ -38,8 +38,6 @@ _FURNITURE_WORDS = {
     "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-#: Log odds of a node that markup names as furniture.
-_NAMED = 100.0
 #: Open elements that the start of another one ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
@@ -127,20 +125,29 @@ class _Page(HTMLParser):
             for k, (seen, own) in enumerate(zip(self.seen, self.own, strict=True))
         ]
 
+    def around(self) -> set[int]:
+        """Nodes that hold a marked article."""
+        out = {0}
+        for k, tag in enumerate(self.tags):
+            while tag in _ARTICLE and (k := self.parents[k]) > 0:
+                out.add(k)
+        return out
+
+    def named(self) -> set[int]:
+        """Nodes that markup names as furniture, but for those around a marked article."""
+        around = self.around()
+        names = {f"tag:{x}" for x in _FURNITURE_TAGS} | {f"word:{x}" for x in _FURNITURE_WORDS}
+        return {k for k, seen in enumerate(self.seen) if k not in around and not names.isdisjoint(seen)}
+
     def labels(self) -> list[int] | None:
         """The kind of each node, if the page marks its article."""
-        articles = [k for k, tag in enumerate(self.tags) if tag in _ARTICLE]
-        if not articles:
+        if _ARTICLE.isdisjoint(self.tags):
             return None
-        around = {0}
-        for k in articles:
-            while k := self.parents[k]:
-                around.add(k)
+        named, around = self.named(), self.around()
         out = [_STRUCTURE]
         for k in range(1, len(self.tags)):
             above = out[self.parents[k]]
-            named = self.tags[k] in _FURNITURE_TAGS or any(x[5:] in _FURNITURE_WORDS for x in self.seen[k][1:])
-            if above == _FURNITURE or (named and k not in around):
+            if above == _FURNITURE or k in named:
                 out.append(_FURNITURE)
             elif self.tags[k] in _ARTICLE or above == _CONTENT:
                 out.append(_CONTENT)
@@ -165,8 +172,10 @@ def _content(page: _Page, model: Model) -> list[float]:
         logs = [sum(x) for x in zip(*(model[x] for x in seen if x in model), strict=True)] or [0.0] * len(_KINDS)
         top = max(logs)
         up.append(_scaled([math.exp(max(x - top, -300)) for x in logs]))
-    sent = [[1.0] * len(_KINDS)] * len(up)
+    sent, named = [[1.0] * len(_KINDS)] * len(up), page.named()
     for k in range(len(up) - 1, 0, -1):
+        if k in named:  # its kind is known, whatever it holds
+            up[k] = _scaled([0.0, 0.0, 1.0])
         own = up[k]
         sent[k] = _scaled([sum(map(mul, to, own)) for to in below])
         up[page.parents[k]] = _scaled(list(map(mul, up[page.parents[k]], sent[k])))
@@ -181,7 +190,7 @@ def _content(page: _Page, model: Model) -> list[float]:
 def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000) -> Model:
     """Counts what labelled pages show, in a sample of about `max_pages` pages spread by a hash.
 
-    Names of furniture aren't learned; they outweigh the text of many nodes.
+    What markup names as furniture isn't learned; it is known.
     """
     pages = pages.select(F.col(html).alias("html")).filter(F.col("html").isNotNull())
     share = max_pages / max(max_pages, pages.count())
@@ -204,16 +213,15 @@ def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000)
     for x, label, n in sample.mapInArrow(count, "seen string, label int, n bigint").groupBy("seen", "label").agg(F.sum("n")).collect():
         counts[x, label] += n
     nodes = [max(100, sum(n for (x, y), n in counts.items() if y == kind and x.startswith("tag:"))) for kind in _KINDS]
-    named = {f"tag:{x}" for x in _FURNITURE_TAGS} | {f"word:{x}" for x in _FURNITURE_WORDS}
-    seen = {x for x, _ in counts if ":" in x and not x.startswith("below:")} | {f"tag:{x}" for x in (*_ARTICLE, "h1", "h2", "h3", "p")}
+    seen = {x for x, _ in counts if ":" in x and not x.startswith("below:")} | {f"tag:{x}" for x in ("h1", "h2", "h3", "p")}
     model = {}
-    for x in seen - named:
+    for x in seen:
         odds = [math.log((counts[x, y] + 1) / (nodes[y] + 2)) for y in _KINDS]
         # Furniture of all pages is richer than what stands around marked articles.
-        odds[_FURNITURE] = max(odds[_FURNITURE], odds[_CONTENT] - 1)
+        odds[_FURNITURE] = max(odds[_FURNITURE], odds[_CONTENT] - 3)
         model[x] = tuple(odds)
-    for x in named:
-        model[x] = (-_NAMED, -_NAMED, 0.0)
+    for x in _ARTICLE:
+        model[f"tag:{x}"] = (-10.0, 0.0, -10.0)
     for x, first in (("root", (98, 1, 1)), (f"below:{_STRUCTURE}", (5, 5, 5)), (f"below:{_CONTENT}", (0.01, 95, 5)), (f"below:{_FURNITURE}", (0.01, 0.01, 100))):
         both = [counts[x, y] + first[y] for y in _KINDS]
         model[x] = tuple(n / sum(both) for n in both)

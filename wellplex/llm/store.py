@@ -84,7 +84,7 @@ class Records:
 
     schema = "bucket int, n int, records binary"
 
-    def __init__(self, kind: list[tuple[str, str]], buckets: int, at_once: int = 1 << 20):
+    def __init__(self, kind: list[tuple[str, str]], buckets: int, at_once: int = 1 << 18):
         self.kind, self.buckets, self.at_once = np.dtype(kind), buckets, at_once
         self.held: list[tuple[np.ndarray, np.ndarray]] = []
 
