@@ -63,4 +63,4 @@ def test_quota_keeps_plate_that_crosses(spark):
     kept = SP.quota_sample(wells, total_wells=301).orderBy("Metadata_Plate").collect()
     assert [r["Metadata_Plate"] for r in kept] == ["P1", "P2"]
     assert SP.quota_sample(wells, total_wells=300).count() == 1
-    assert SP.quota_sample(wells, total_wells=0).count() == 1
+    assert SP.quota_sample(wells, total_wells=0).count() == 0

@@ -68,7 +68,8 @@ def plane(crop: Column | str, index: Column | int) -> Column:
     crop or a missing plane."""
     c = col_or_name(crop)
     i = F.lit(index) if isinstance(index, int) else index
-    return F.when(is_valid(c), _plane(c.getField("data"), c.getField("shape"), i))
+    data = F.when(is_valid(c), c.getField("data"))  # the function sees every row, so an invalid crop must reach it as null
+    return _plane(data, c.getField("shape"), i)
 
 
 AREAS = T.StructType(
@@ -97,4 +98,5 @@ def mask_areas(crop: Column | str = "crop") -> Column:
     and the cell mask (plane 1); null for an invalid crop or one with fewer
     than two planes."""
     c = col_or_name(crop)
-    return F.when(is_valid(c), _mask_areas(c.getField("data"), c.getField("shape")))
+    data = F.when(is_valid(c), c.getField("data"))
+    return F.when(is_valid(c), _mask_areas(data, c.getField("shape")))

@@ -64,9 +64,7 @@ def channel_names(cells: DataFrame) -> DataFrame:
     plane count minus one: one aggregate instead of a row per plane.
     """
     top = cells.agg(F.max(F.get(F.col("crop.shape"), 0)).alias("_n"))
-    idx = top.select(F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("channel_index")).where(
-        F.col("channel_index").isNotNull()
-    )
+    idx = top.where("_n > 0").select(F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("channel_index"))
     return idx.select(F.col("channel_index").cast("int"), channel_name("channel_index").alias("channel_name"))
 
 
@@ -218,11 +216,12 @@ def work_batch_sources(cells: DataFrame) -> DataFrame:
 def first_cell_planes(cells: DataFrame) -> DataFrame:
     """The seven named planes of the first cell (smallest id, then cell_id).
 
-    The first key is found on key columns only; its crop is then fetched
-    by a semi join, so one crop is decoded.
+    The first key is found on key columns only; the scan then looks for
+    that key, so it skips files and row groups without it.
     """
-    first = cells.select(*CELL_KEY).orderBy(*CELL_KEY).limit(1)
-    row = cells.join(F.broadcast(first), CELL_KEY, "left_semi").dropDuplicates(CELL_KEY)
+    first = cells.select(*CELL_KEY).orderBy(*CELL_KEY).first()
+    wanted = F.lit(False) if first is None else F.col("id").eqNullSafe(first[0]) & F.col("cell_id").eqNullSafe(first[1])
+    row = cells.where(wanted).dropDuplicates(CELL_KEY)
     idx = F.explode(F.sequence(F.lit(0), F.lit(len(CROP_CHANNELS) - 1))).alias("channel_index")
     planes = row.select(*CELL_KEY, "crop", idx)
     return planes.select(

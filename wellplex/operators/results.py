@@ -127,7 +127,7 @@ def daily_throughput(listing: DataFrame) -> DataFrame:
     """Work batches finishing each stage per UTC day."""
     files = stage_files(listing).withColumn(SOURCE, source_of_batch("snakemake_batch"))
     done = done_stage_files(files, F.col(SOURCE))
-    day = F.to_date(F.expr("convert_timezone(current_timezone(), 'UTC', CAST(modified_at AS TIMESTAMP_NTZ))"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
     return done.groupBy("stage", day.alias("day")).agg(F.count_distinct("snakemake_batch").alias("n_batches"))
 
 

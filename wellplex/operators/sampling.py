@@ -81,7 +81,7 @@ def quota_sample(wells: DataFrame, total_wells: int = 150_000, min_wells: int =
     ranked = plates.withColumn("_prior", F.sum("n_wells").over(before)).withColumn(
         "quota", F.lit(quota).cast("long")
     )
-    kept = ranked.where(F.col("_prior").isNull() | (F.col("_prior") < F.col("quota")))
+    kept = ranked.where(F.coalesce("_prior", F.lit(0)) < F.col("quota"))
     return kept.select(*PLATE_KEYS, F.col("n_wells").cast("long").alias("n_wells"), "quota")
 
 

@@ -44,7 +44,7 @@ def measure_published_cells(spark: SparkSession, root: str, out_path: str | None
     Storing the diameters cuts the lineage: the statistics read a small
     table instead of decoding every crop again.
     """
-    out = out_path or output_root(spark, "cell_diameters")
+    out = out_path or output_root(spark, "cell_diameters", root)
     write_parquet(CL.cell_diameters(_cells(spark, root)), out)
     return CL.diameter_stats(spark.read.parquet(out))
 
@@ -108,11 +108,12 @@ def cells_to_plate_stores(spark: SparkSession, root: str, out_path: str | None =
     overwrite replaces exactly the plates present), and the channel map is
     written beside every plate.
     """
-    out = out_path or output_root(spark, "plate_stores")
-    rows = CL.plate_cells(_cells(spark, root)).sortWithinPartitions("id", "cell_id")
+    out = out_path or output_root(spark, "plate_stores", root)
+    rows = CL.plate_cells(_cells(spark, root)).sortWithinPartitions(*PLATE_KEYS, "id", "cell_id")
     write_parquet(rows, f"{out}/cells", partition_by=PLATE_KEYS, dynamic=True)
     stored = spark.read.schema(PLATE_STORE_SCHEMA).parquet(f"{out}/cells")
-    plates = stored.select(*PLATE_KEYS).distinct()
+    plates = _cells(spark, root).select(*plate_keys_from_id("id")).distinct()
+    stored = stored.join(plates, PLATE_KEYS, "left_semi")  # an earlier input may have left other plates there
     channel_map_rows(spark, plates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *PLATE_KEYS
     ).json(f"{out}/channel_map")
@@ -150,7 +151,7 @@ def cells_to_compound_stores(spark: SparkSession, root: str, out_path: str | Non
     common compound (the negative control) over many tasks, and sorting
     within them gives files with tight compound ranges.
     """
-    out = out_path or output_root(spark, "compound_stores")
+    out = out_path or output_root(spark, "compound_stores", root)
     rows = compound_cells(spark, root).repartitionByRange(SOURCE, "Metadata_InChIKey", "id").sortWithinPartitions(
         SOURCE, "Metadata_InChIKey", "id", "cell_id"
     )
@@ -214,7 +215,7 @@ SHARDED_SCHEMA = T.StructType(
 def plate_store_compaction(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Rewrite cells compactly: zstd level 3, at most 4,096 cells per file,
     every cell addressable by (site, shard, offset)."""
-    out = out_path or output_root(spark, "compacted_cells")
+    out = out_path or output_root(spark, "compacted_cells", root)
     rows = CL.shard_cells(_cells(spark, root)).sortWithinPartitions("id", "ordinal")
     write_parquet(
         rows,
@@ -242,7 +243,7 @@ def compact_per_site(spark: SparkSession, root: str, out_path: str | None = None
     Range partitioning never splits one key over two tasks and no record
     limit is set, so all cells of a site land in one file.
     """
-    out = out_path or output_root(spark, "cells_per_site")
+    out = out_path or output_root(spark, "cells_per_site", root)
     rows = CL.site_ordinals(_cells(spark, root)).select(
         "id", "cell_id", F.col("ordinal").alias("position"), "crop"
     ).sortWithinPartitions("id", "position")
@@ -282,8 +283,9 @@ def published_sites(spark: SparkSession, root: str) -> DataFrame:
 def publish_by_plate(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Store one row per manifest site of each published plate, partitioned
     by plate; every touched plate is rebuilt from all of its cells."""
-    out = out_path or output_root(spark, "published_sites")
-    rows = published_sites(spark, root).repartition(*PLATE_KEYS).sortWithinPartitions("id")
+    out = out_path or output_root(spark, "published_sites", root)
+    rows = published_sites(spark, root).repartition(*PLATE_KEYS).sortWithinPartitions(*PLATE_KEYS, "id")
     write_parquet(rows, out, partition_by=PLATE_KEYS, dynamic=True)
-    stored = spark.read.schema(PUBLISHED_SITES_SCHEMA).parquet(out)
+    plates = _cells(spark, root).select(*PLATE_KEYS).distinct()
+    stored = spark.read.schema(PUBLISHED_SITES_SCHEMA).parquet(out).join(plates, PLATE_KEYS, "left_semi")
     return stored.select(*[f.name for f in PUBLISHED_SITES_SCHEMA.fields])

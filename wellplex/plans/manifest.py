@@ -139,7 +139,7 @@ def write_manifest(spark: SparkSession, root: str, out_path: str | None = None)
     """
     from wellplex.sinks.tables import output_root, write_parquet
 
-    out_path = out_path or output_root(spark, "manifest")
+    out_path = out_path or output_root(spark, "manifest", root)
     m = build_manifest(spark, root)
     write_parquet(m.repartitionByRange("id").sortWithinPartitions("id"), out_path)
     return spark.read.parquet(out_path)

@@ -22,12 +22,12 @@ def wells_per_plate(spark: SparkSession, root: str) -> DataFrame:
     return SP.wells_per_plate(_plate_wells(spark, root))
 
 
-def _save_design(spark: SparkSession, rows: DataFrame, columns: list[str], name: str, out_path: str | None) -> str:
+def _save_design(spark: SparkSession, root: str, rows: DataFrame, columns: list[str], name: str, out_path: str | None) -> str:
     """Store the designed rows as a table and as a spec body (one JSON text file)."""
-    out = out_path or output_root(spark, f"designs/{name}")
-    write_parquet(rows.coalesce(1), f"{out}/rows")
+    out = out_path or output_root(spark, f"designs/{name}", root)
+    write_parquet(rows, f"{out}/rows")
     body = SP.selection_body(spark.read.parquet(f"{out}/rows"), columns)
-    body.coalesce(1).write.mode("overwrite").text(f"{out}/spec")
+    body.write.mode("overwrite").text(f"{out}/spec")
     return out
 
 
@@ -36,7 +36,7 @@ def design_one_well_per_plate(
 ) -> DataFrame:
     """One random well of every plate, stored as a selection spec."""
     rows = SP.one_well_per_plate(_plate_wells(spark, root), seed)
-    out = _save_design(spark, rows, WELL_KEYS, "one_well_per_plate", out_path)
+    out = _save_design(spark, root, rows, WELL_KEYS, "one_well_per_plate", out_path)
     return spark.read.parquet(f"{out}/rows").select(*WELL_KEYS)
 
 
@@ -46,7 +46,7 @@ def design_hierarchical_sample(
     """First 3 batches per source, first 3 plates per batch and 5 random
     wells per plate, stored as a selection spec."""
     rows = SP.hierarchical_sample(_plate_wells(spark, root), 3, 3, 5, seed)
-    out = _save_design(spark, rows, WELL_KEYS, "hierarchical_sample", out_path)
+    out = _save_design(spark, root, rows, WELL_KEYS, "hierarchical_sample", out_path)
     return spark.read.parquet(f"{out}/rows").select(*WELL_KEYS)
 
 
@@ -55,7 +55,7 @@ def design_quota_sample(
 ) -> DataFrame:
     """Whole plates per source up to a well quota, stored as a spec of plate filters."""
     rows = SP.quota_sample(_plate_wells(spark, root), total_wells)
-    out = _save_design(spark, rows, PLATE_KEYS, "quota_sample", out_path)
+    out = _save_design(spark, root, rows, PLATE_KEYS, "quota_sample", out_path)
     return spark.read.parquet(f"{out}/rows").select(*PLATE_KEYS, "n_wells", "quota")
 
 
@@ -84,6 +84,6 @@ def scan_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def load_data_audit(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Per plate checks of the site tables; malformed rows are set aside."""
     t = Tables(spark, root)
-    out = out_path or output_root(spark, "load_data_quarantine")
+    out = out_path or output_root(spark, "load_data_quarantine", root)
     write_parquet(A.quarantined_site_rows(t.load_data), out)
     return A.load_data_audit(t.load_data, t.plate, t.well)

@@ -57,7 +57,7 @@ def release_metadata(
     release tag; the map is written beside each plate of the release."""
     plates = R.plate_catalog(_listing(spark, root)).select(*PLATE_KEYS)
     rows = channel_map_rows(spark, plates, release)
-    out = out_path or output_root(spark, f"release/{release}/channel_map")
+    out = out_path or output_root(spark, f"release/{release}/channel_map", root)
     rows.write.mode("overwrite").partitionBy(*PLATE_KEYS).json(out)
     return rows
 
@@ -81,7 +81,7 @@ def release_and_job_list(
     Jobs already appended by an earlier run are not appended again, so a
     rerun adds nothing.
     """
-    out = out_path or output_root(spark, f"release/{release}")
+    out = out_path or output_root(spark, f"release/{release}", root)
     plates = R.compacted_plates(_listing(spark, root)).select(*PLATE_KEYS)
     channel_map_rows(spark, plates, release).write.mode("overwrite").partitionBy(*PLATE_KEYS).json(
         f"{out}/channel_map"
@@ -93,7 +93,7 @@ def release_and_job_list(
         fresh = jobs.join(seen, "job_name", "left_anti")
     except Exception:  # no ledger yet
         fresh = jobs
-    fresh.withColumn("created_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(ledger)
+    fresh.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(ledger)
     return jobs
 
 
@@ -115,13 +115,13 @@ def job_summary(spark: SparkSession, root: str) -> DataFrame:
 def ledger_repair_run(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Repair statuses and write the repaired job files: only the status
     line of changed jobs is rewritten, path and log lines stay as they were."""
-    out = out_path or output_root(spark, "repaired_jobs")
+    out = out_path or output_root(spark, "repaired_jobs", root)
     r = L.repair_jobs(_job_files(spark, root))
     files = r.where("changed").select(
         F.concat(F.col("job_name"), F.lit(".txt")).alias("file_name"),
         L.rewritten_body(F.col("body"), F.col("new_status")).alias("body"),
     )
-    write_parquet(files.coalesce(1), out)
+    write_parquet(files, out)
     return r.select("job_name", "old_status", "new_status", "has_marker", "changed")
 
 
@@ -158,8 +158,18 @@ def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
 def transfer_plan(spark: SparkSession, root: str, k: int = 1, prefix: str = DEFAULT_TARGET_PREFIX) -> DataFrame:
     """Files to copy for the next ``k`` todo jobs (in file-name order) and
     their target keys."""
+    return _planned_files(spark, root, next_jobs(spark, root, k), prefix)
+
+
+def next_jobs(spark: SparkSession, root: str, k: int = 1, updates: DataFrame | None = None) -> DataFrame:
+    """The next ``k`` todo jobs in file-name order, without those that ``updates`` has already."""
     jobs = L.scan_jobs(_job_files(spark, root)).where(F.col("valid") & (F.col("status") == "todo"))
-    claimed = jobs.orderBy("file_name").limit(k).select("job_name", "plate_path")
+    if updates is not None:
+        jobs = jobs.join(updates, "job_name", "left_anti")
+    return jobs.orderBy("file_name").limit(k).select("job_name", "plate_path")
+
+
+def _planned_files(spark: SparkSession, root: str, claimed: DataFrame, prefix: str) -> DataFrame:
     files = R.files_under(claimed, _listing(spark, root))
     pos = F.regexp_instr("path", F.lit(TARGET_SEGMENT))
     dst = F.when(pos > 0, F.concat(F.lit(prefix + "/"), F.substring("path", pos, F.length("path"))))
@@ -177,27 +187,32 @@ def plate_transfer_run(
     """Claim the next todo jobs and plan (or, with ``dry_run=False``, run)
     the copy of every file of each claimed plate.
 
-    Claims are appended to the update ledger as ``ongoing`` before any copy.
-    A real run records one outcome per file and then appends ``success``
+    A dry run changes nothing. A real run appends its claims to the update
+    ledger as ``ongoing`` before any copy, and the next run claims other
+    jobs, also where a claimed plate has no files. It records one outcome per file and then appends ``success``
     (with ``Successfully uploaded N files.``) only when every file copied,
     else ``error``. The plan is returned either way.
     """
-    from wellplex.sinks.transfer import append_updates, copy_files
-
-    out = out_path or output_root(spark, "transfer")
-    plan = transfer_plan(spark, root, k, prefix)
-    write_parquet(plan, f"{out}/plan")
-    plan = spark.read.parquet(f"{out}/plan")
-    claimed = plan.select("job_name").distinct()
+    from wellplex.sinks.transfer import append_updates, copy_files, read_updates
+
+    out = out_path or output_root(spark, "transfer", root)
+    updates = read_updates(spark, f"{out}/updates")
+    jobs = next_jobs(spark, root, k, updates)
+    if dry_run:
+        return _planned_files(spark, root, jobs, prefix)
+    write_parquet(jobs, f"{out}/claims")
+    claimed = spark.read.schema(jobs.schema).parquet(f"{out}/claims")
     append_updates(claimed, "ongoing", None, f"{out}/updates")
-    if not dry_run:
-        outcomes = copy_files(plan)
-        write_parquet(outcomes, f"{out}/outcomes")
-        outcomes = spark.read.parquet(f"{out}/outcomes")
-        per_job = outcomes.groupBy("job_name").agg(F.bool_and("ok").alias("ok"), F.count(F.lit(1)).alias("n"))
-        done = per_job.where("ok")
-        append_updates(done, "success", F.format_string("Successfully uploaded %d files.", F.col("n")), f"{out}/updates")
-        append_updates(per_job.where(~F.col("ok")), "error", F.lit("upload failed"), f"{out}/updates")
+    plan = _planned_files(spark, root, claimed, prefix)
+    write_parquet(plan, f"{out}/plan")
+    plan = spark.read.schema(plan.schema).parquet(f"{out}/plan")
+    outcomes = copy_files(plan.repartition("src_path"))
+    write_parquet(outcomes, f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    per_job = outcomes.groupBy("job_name").agg(F.bool_and("ok").alias("ok"), F.count(F.lit(1)).alias("n"))
+    done = per_job.where("ok")
+    append_updates(done, "success", F.format_string("Successfully uploaded %d files.", F.col("n")), f"{out}/updates")
+    append_updates(per_job.where(~F.col("ok")), "error", F.lit("upload failed"), f"{out}/updates")
     return plan
 
 

@@ -7,6 +7,8 @@ leaves a partial or doubled copy behind.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,15 +34,20 @@ def write_parquet(
     w.parquet(path)
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """A folder for job outputs under the cluster's shared checkpoint folder.
+OUTPUT_DIR = "spark.wellplex.output.dir"
+
+
+def output_root(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of a job's outputs for the tables in ``root``.
 
-    The folder comes from ``spark.checkpoint.dir``, which a cluster points
-    at shared storage, so every executor can read what another wrote.
+    It lies under ``spark.wellplex.output.dir``, or else under
+    ``spark.checkpoint.dir``. Both must name shared storage. The path is the
+    same in every application, so ledgers and streams go on after a restart,
+    and differs between inputs. Where only ``setCheckpointDir`` was called,
+    outputs last as long as the application.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get(OUTPUT_DIR, None) or spark.conf.get("spark.checkpoint.dir", None)
+    base = base or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder for job outputs")
-    return f"{base.rstrip('/')}/wellplex/{name}"
+        raise RuntimeError(f"set {OUTPUT_DIR} to a shared folder for job outputs")
+    return f"{base.rstrip('/')}/wellplex/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}/{name}"

@@ -62,7 +62,19 @@ def _tags(buf: bytes, off: int, endian: str) -> tuple[dict[int, list[int]], int]
 
 
 def decode_tiff(buf: bytes) -> list[np.ndarray]:
-    """Every page of an uncompressed 16-bit greyscale TIFF, as 2-D uint16 arrays."""
+    """Every page of an uncompressed 16-bit greyscale TIFF, as 2-D uint16 arrays.
+
+    Whatever is wrong with the bytes is a ``DecodeError``.
+    """
+    try:
+        return _pages(buf)
+    except (IndexError, OverflowError, TypeError, struct.error) as e:
+        raise DecodeError(f"malformed: {e}") from e
+    except ValueError as e:
+        raise DecodeError(str(e)) from e
+
+
+def _pages(buf: bytes) -> list[np.ndarray]:
     if buf is None or len(buf) < 8:
         raise DecodeError("too short")
     if buf[:4] == b"II*\x00":
@@ -75,7 +87,7 @@ def decode_tiff(buf: bytes) -> list[np.ndarray]:
     pages = []
     seen = set()
     while off:
-        if off in seen or len(pages) > 10_000:
+        if off in seen:
             raise DecodeError("IFD loop")
         seen.add(off)
         tags, off = _tags(buf, off, endian)
@@ -278,9 +290,12 @@ def _fetch_batches(retries: int):
                         f, path = fs.FileSystem.from_uri(url if "://" in url else "file://" + url)
                         with f.open_input_stream(path) as s:
                             body = s.read()
-                    except Exception:  # a missing or unreadable object is an outcome, not a failure
+                    except FileNotFoundError:
                         st, body = "not_found", None
                         break
+                    except Exception:  # an unreadable object is an outcome once all tries are used
+                        st, body = "not_found", None
+                        continue
                     if body:
                         st = OK
                         break

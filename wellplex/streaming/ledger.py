@@ -9,7 +9,6 @@ rewrites the same output.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,26 +22,21 @@ from wellplex.sources.tables import SCHEMAS, table_path
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table of the folder ``root`` read as a stream of appended files.
 
-    A table stored as a folder of part files is streamed as that folder; a
-    table stored as one file is streamed from its parent folder, filtered
-    to that file name.
+    The last letter as a pattern makes one path for a table that is a folder
+    of part files and for one that is a single file.
     """
-    path = table_path(root, name)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _state_dir(spark: SparkSession, kind: str, root: str) -> str:
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return output_root(spark, f"streams/{kind}/{tag}")
+    return output_root(spark, f"streams/{kind}", root)
 
 
-def job_status_stream(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def job_status_stream(spark: SparkSession, root: str, out_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the current status of every transfer job up to date from the
     stream of appended status updates, and return the current table.
 
@@ -53,7 +47,7 @@ def job_status_stream(spark: SparkSession, root: str, out_path: str | None = Non
     stored table with the complete current state.
     """
     base = out_path or _state_dir(spark, "job_status", root)
-    updates = read_stream(spark, root, "job_updates", max_files=1)
+    updates = read_stream(spark, root, "job_updates", max_files=max_files)
     latest = F.max(F.struct("updated_at", "update_id", "status"))
     current = (
         updates.dropDuplicates(["update_id"])
@@ -68,7 +62,7 @@ def job_status_stream(spark: SparkSession, root: str, out_path: str | None = Non
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{base}/current")
+        batch.write.mode("overwrite").parquet(f"{base}/current")
 
     q = (
         current.writeStream.outputMode("complete")
@@ -86,7 +80,7 @@ def job_status_stream(spark: SparkSession, root: str, out_path: str | None = Non
         return L.current_status(spark.createDataFrame([], SCHEMAS["job_updates"]))
 
 
-def progress_stream(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def progress_stream(spark: SparkSession, root: str, out_path: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the per-source progress report current while a run writes new
     result files, and return the report.
 
@@ -96,14 +90,14 @@ def progress_stream(spark: SparkSession, root: str, out_path: str | None = None)
     stored facts, with a path listed again counted once.
     """
     base = out_path or _state_dir(spark, "progress", root)
-    listing = read_stream(spark, root, "results_listing", max_files=1)
+    listing = read_stream(spark, root, "results_listing", max_files=max_files)
     stage_any = "|".join(p for p, _ in R.STAGE_PATTERNS.values())
     relevant = listing.where(
         F.col("path").rlike(stage_any) | F.col("path").rlike(r"results/aggregated/aggregate_.+\.txt$")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{base}/facts/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{base}/facts/batch_id={batch_id}")
 
     q = (
         relevant.writeStream.foreachBatch(store)
