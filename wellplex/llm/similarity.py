@@ -1,12 +1,14 @@
 """Links documents whose sets of word n-grams overlap (Jaccard join), by T-occurrence search.
 
-Whole corpora can't be searched in one task, so sets first find those they may link with. Two similar
-sets differ in few shingles. Dealt by hash into more parts than that, they have a part in common. Sets
-that share a part make a cluster; clusters are small, and links never leave them.
-
-In a cluster, an inverted index lists the sets that hold each shingle. A set's partners are on at
-least T of its lists. DivideSkip merges the short lists, which leaves few candidates, and looks these
-up in the long ones by binary search.
+An inverted index lists the sets that hold each shingle. A set's partners are on at least T of its
+lists. Whole corpora can't be searched in one task, so sets first find those they may link with:
+
+1. Most texts have no partner, as too few of their shingles are in other texts. The shingles of least
+   hash show that already: linked sets have some of these in common.
+2. Of the rest, two sets that link share one of their rarest shingles: more than T - 1 shingles can't
+   all come later. Sets that share such a shingle make a cluster. Clusters are small, and links never leave them.
+3. In a cluster, DivideSkip merges the short lists, which leaves few candidates, and looks these up in
+   the long ones by binary search.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellplex.llm.arrays import Stretches, Words, mix, ranges, slices, word_table
@@ -24,7 +26,11 @@ from wellplex.llm.store import Records, parts, stored, text_tag, texts_of, unpac
 
 #: Words are what white space leaves.
 _TABLE = word_table([0x20, *range(0x09, 0x0E)])
-_ROW = [("part", "u8"), ("node", "i8"), ("tie", "i8")]
+_ROW = [("shingle", "u8"), ("node", "i8"), ("n", "u4")]
+#: How many texts a task remembers having sent.
+_KEEP = 1 << 20
+#: How many places in long lists are looked up at once.
+_PROBES = 1 << 20
 
 
 class Sets:
@@ -48,81 +54,77 @@ class Sets:
         self.nodes = mix(total[self.bounds[1:]] - total[self.bounds[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
 
-def _classes(largest: int, percent: int) -> np.ndarray:
-    """The largest size of each size class. Sets that can link are in one class or in neighbours."""
-    tops = [1]
-    while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, 100 * tops[-1] // percent))
-    return np.array(tops)
+def _needed(size, percent: int):
+    """T: how many shingles a set of this size shares with each set that it links with, at least."""
+    return -(-percent * size // 100)
 
 
-def _parts(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, and the set's node.
+def _extra(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its shingles of least hash a set sends beyond those that a partner may lack."""
+    return np.maximum(1, size * (100 - percent) // 200)
 
-    Of sets that link, the smaller has at most `top` shingles, and they differ in at most
-    top * (100 - percent) / percent. There are two parts more than that, so that one in common has
-    shingles, or else both sets have two empty parts. Only sets with two empty parts send these.
-    """
-    if not len(sets.shingles):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    tops = _classes(int(sets.sizes.max()), percent)
-    own = np.searchsorted(tops, sets.sizes)
-    keys, nodes = [], []
-    for down in (0, 1):
-        there = np.flatnonzero((sets.sizes > 0) & (own >= down))
-        level = np.maximum(own - down, 0)
-        differ = tops[level] * (100 - percent) // percent
-        many = np.where(differ > 0, differ + 2, 1)
-        many[np.setdiff1d(np.arange(len(own)), there)] = 0
-        first = np.concatenate([[0], np.cumsum(many)])
-        use = many[sets.text] > 0
-        text, spread = sets.text[use], mix(sets.shingles[use] + np.uint64(12345))
-        at = first[text] + (spread % np.maximum(many[text], 1).astype(np.uint64)).astype(np.int64)
-        sums, filled = np.zeros(first[-1], np.uint64), np.bincount(at, minlength=first[-1])
-        np.add.at(sums, at, mix(spread))
-        owner = np.repeat(np.arange(len(own)), many)
-        place = np.arange(first[-1]) - first[owner]
-        empty = np.bincount(owner[filled == 0], minlength=len(own))
-        send = (filled > 0) | (empty[owner] >= 2)
-        keys.append(mix(sums + mix((level[owner] * (1 << 32) + place).astype(np.uint64)))[send])
-        nodes.append(sets.nodes[owner][send])
-    return np.concatenate(keys), np.concatenate(nodes)
-
-
-def _stars(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The least node of each part, once, and ties of the others to it."""
-    order = np.lexsort([node, part])
-    part, node = part[order], node[order]
-    new = np.ones(len(part), bool)
-    new[1:] = part[1:] != part[:-1]
-    least = node[np.maximum.accumulate(np.where(new, np.arange(len(part)), 0))]
-    ties = np.unique(np.column_stack([node, least])[node != least], axis=0).reshape(-1, 2)
-    return np.flatnonzero(new), order, ties
-
-
-def _ties(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
-    """Pairs of nodes that tie all sets with a part in common."""
+
+def _shared(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """For each node (a set), n: how many of its shingles of least hash other sets sent too, or more."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = Records(_ROW, buckets)
+        out, sent = Records(_ROW, buckets), set()
         for batch in slices(batches, "text"):
-            part, node = _parts(Sets(batch.column("text"), words), percent)
-            new, order, ties = _stars(part, node)
-            part, node = part[order][new], node[order][new]
-            yield from out.add(part, part=part, node=node, tie=0)
-            if len(ties):
-                yield from out.add(mix(ties[:, 0].view(np.uint64)), part=0, node=ties[:, 0], tie=ties[:, 0] ^ ties[:, 1])
+            sets = Sets(batch.column("text"), words)
+            use = np.zeros(len(sets.nodes), bool)
+            for k in np.unique(sets.nodes, return_index=True)[1].tolist():
+                use[k] = int(sets.nodes[k]) not in sent
+                sent.add(int(sets.nodes[k]))
+            if len(sent) > _KEEP:
+                sent.clear()
+            many = np.where(use, sets.sizes - _needed(sets.sizes, percent) + _extra(sets.sizes, percent), 0)
+            take = np.arange(len(sets.text)) - sets.bounds[sets.text] < many[sets.text]
+            shingle, node = sets.shingles[take], sets.nodes[sets.text[take]]
+            _, first, which, count = np.unique(shingle, return_index=True, return_inverse=True, return_counts=True)
+            # A shingle that comes again in this slice is known to be shared: it goes on once, however common it is.
+            here, one = count[which] > 1, first[count > 1]
+            yield from out.add(mix(shingle[~here]), shingle=shingle[~here], node=node[~here], n=0)
+            yield from out.add(mix(shingle[one]), shingle=shingle[one], node=node[one], n=1)
+            known, n = np.unique(node[here], return_counts=True)
+            yield from out.add(mix(known.view(np.uint64)), shingle=0, node=known, n=n)
         yield from out.rest()
 
     def meet(table: pa.Table) -> pa.Table:
         rows = Records.read(_ROW, table)
-        known = rows["tie"] != 0
-        _, _, ties = _stars(rows["part"][~known], rows["node"][~known])
-        old = np.column_stack([rows["node"][known], rows["node"][known] ^ rows["tie"][known]])
-        ties = np.unique(np.concatenate([ties, old]), axis=0)
-        return pa.table({"a": ties[:, 0], "b": ties[:, 1]})
-
-    return docs.mapInArrow(send, Records.schema).groupBy("bucket").applyInArrow(meet, "a bigint, b bigint")
+        known = rows["shingle"] == 0
+        order = np.lexsort([rows["node"], rows["shingle"]])
+        shingle, node, n = (x[order][~known[order]] for x in (rows["shingle"], rows["node"], rows["n"]))
+        new = np.ones(len(shingle), bool)
+        new[1:] = shingle[1:] != shingle[:-1]
+        other = new.copy()
+        other[1:] |= node[1:] != node[:-1]
+        group = np.cumsum(new) - 1
+        counts = other & (n == 0) & (np.bincount(group, other)[group] > 1) if len(group) else new
+        nodes, which = np.unique(np.concatenate([node[counts], rows["node"][known]]), return_inverse=True)
+        total = np.bincount(which, np.concatenate([np.ones(counts.sum()), rows["n"][known]]), len(nodes))
+        return pa.table({"node": nodes, "shared": total.astype(np.int64)})
+
+    found = docs.mapInArrow(send, Records.schema).groupBy("bucket").applyInArrow(meet, "node bigint, shared bigint")
+    return found.groupBy("node").agg(F.sum("shared").alias("shared"))
+
+
+def _ties(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of nodes that tie all sets with one of their rarest shingles in common."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(_unpacked(batch.column("text")), "text"):
+                sets = Sets(some.column("text"), words)
+                columns = sets.nodes[sets.text], sets.shingles.view(np.int64), _needed(sets.sizes, percent)[sets.text]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["node", "shingle", "needed"])
+
+    rows = texts.select("text").mapInArrow(shingles, "node bigint, shingle bigint, needed bigint")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    own = Window.partitionBy("node")
+    place = F.row_number().over(own.orderBy("sets", "shingle"))
+    ranked = rows.join(common, "shingle").select("node", "shingle", "needed", place.alias("place"), F.count("*").over(own).alias("many"))
+    rare = stored(ranked.filter("place <= many - needed + 1").select("node", "shingle"))
+    return rare.join(rare.groupBy("shingle").agg(F.min("node").alias("b")), "shingle").select(F.col("node").alias("a"), "b")
 
 
 class _Index:
@@ -143,7 +145,7 @@ class _Index:
     def search(self, x: int) -> Iterator[tuple[int, int]]:
         """Links of x to sets that no earlier link or search covers."""
         lists, size = self.shingle[self.own[x] : self.own[x + 1]], int(self.sizes[x])
-        least = -(-self.percent * size // 100)
+        least = _needed(size, self.percent)
         self.searched[x] = True
         if len(lists) < least:
             return
@@ -153,9 +155,9 @@ class _Index:
         count = np.bincount(sets, minlength=self.n)
         found = np.flatnonzero((count >= hits) & ~self.searched)
         found = found[np.argsort(-count[found], kind="stable")]
-        step = 16
+        step = max(1, min(16, _PROBES // len(lists)))
         while len(found := found[self.component[found] != self.component[x]]):
-            now, found, step = found[:step], found[step:], 4 * step
+            now, found, step = found[:step], found[step:], max(1, min(4 * step, _PROBES // len(lists)))
             probes = long[:, None] * self.n + now
             at = np.minimum(np.searchsorted(self.postings, probes), len(self.postings) - 1)
             both = count[now] + (self.postings[at] == probes).sum(axis=0)
@@ -207,17 +209,23 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     nodes = rows.filter("node is not null").groupBy("node").agg(F.min("doc").alias("least"), F.min(F.struct(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "tag")).alias("one"), F.max("n_shingles").alias("n"))
 
-    clusters = connected_components(_ties(docs, words, percent, parts(docs, 1 << 26, 4 * total)))
+    # Each set sends 3 in 2 of the shingles that a partner may lack, of 20 bytes each.
+    shared = _shared(docs, words, percent, parts(docs, 1 << 25, 20 * total * (101 - percent) * 3 // 200))
+    needed = F.expr(f"greatest(1, ({percent} * n + 99) div 100 * {100 - percent} div 200)")
+    candidates = stored(nodes.join(shared, "node").filter(F.col("shared") >= needed).select("node", "one.doc", "one.tag", "n"))
+    texts = texts_of(docs.withColumn("doc", F.coalesce("doc", F.lit(-(1 << 63)))), candidates.select("doc", "tag"))
+    texts = stored(texts.join(candidates, ["doc", "tag"]).dropDuplicates(["node"]).select("node", "text"))
+
+    clusters = connected_components(_ties(texts, words, percent))
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(nodes.join(clusters, "node").select("node", "root", "one.doc", "one.tag", "n"))
+    members = stored(candidates.join(clusters, "node").select("node", "root", "n"))
     size = members.groupBy("root").agg(F.sum("n").alias("size")).withColumn("blocks", F.ceil(F.col("size") * 2 / unit_shingles)).drop("size")
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    units = members.join(size, "root").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
-        "doc", "tag", "node", F.xxhash64("root", F.least(block, other), F.greatest(block, other)).alias("unit")
-    )
-    texts = texts_of(docs.withColumn("doc", F.coalesce("doc", F.lit(-(1 << 63)))), members.select("doc", "tag"))
-    groups = parts(docs, 1 << 21, members.agg(F.sum("n")).first()[0] or 0)
-    links = texts.join(units, ["doc", "tag"]).select("node", "unit", "text", F.pmod("unit", F.lit(groups)).alias("group"))
+    units = stored(members.join(size, "root").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
+        "node", "n", F.xxhash64("root", F.least(block, other), F.greatest(block, other)).alias("unit")
+    ))
+    groups = parts(docs, 1 << 21, units.agg(F.sum("n")).first()[0] or 0)
+    links = texts.join(units, "node").select("node", "unit", "text", F.pmod("unit", F.lit(groups)).alias("group"))
     linked = connected_components(links.groupBy("group").applyInArrow(_links(words, percent), "a bigint, b bigint"))
 
     root = F.coalesce("root", "node").alias("root")
