@@ -133,15 +133,40 @@ class _Index:
     def __init__(self, shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int):
         self.sizes, self.percent, self.n = sizes, percent, len(sizes)
         _, shingle, df = np.unique(shingles, return_inverse=True, return_counts=True)
-        self.bounds = np.concatenate([[0], np.cumsum(df)])
-        self.postings = np.sort(shingle * self.n + owner)  # shingle by shingle, the sets that hold it
+        #: Shingle by shingle, the sets that hold it; where each shingle begins; and of how many sets these are.
+        self.open = np.sort(shingle * self.n + owner), np.concatenate([[0], np.cumsum(df)]), self.n
+        self.apart, self.apart_from = self.open, -1
         shared = df[shingle] > 1
         order = np.lexsort([df[shingle[shared]], owner[shared]])
-        self.shingle, self.df = shingle[shared][order], df
+        self.shingle = shingle[shared][order]
         self.own = np.searchsorted(owner[shared][order], np.arange(self.n + 1))
         self.component = np.arange(self.n)
         self.searched = np.zeros(self.n, bool)
 
+    def _only(self, lists: tuple[np.ndarray, np.ndarray, int], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        postings, bounds, _ = lists
+        postings = postings[keep[postings % self.n]]
+        return postings, np.searchsorted(postings, np.arange(len(bounds)) * self.n), np.count_nonzero(keep)
+
+    def _lists(self, x: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Lists of the sets that x may still have to be compared with, and at most about as many others.
+
+        Without this, each of many near copies would meet all others again.
+        """
+        keep = ~self.searched
+        n = np.count_nonzero(keep)
+        if 2 * n <= self.open[2]:
+            self.open = self._only(self.open, keep)
+        keep &= self.component != self.component[x]
+        others = np.count_nonzero(keep)
+        if 2 * others > n:
+            return self.open
+        if self.apart_from != self.component[x]:
+            self.apart, self.apart_from = self._only(self.open, keep), self.component[x]
+        elif 2 * others <= self.apart[2]:
+            self.apart = self._only(self.apart, keep)
+        return self.apart
+
     def search(self, x: int) -> Iterator[tuple[int, int]]:
         """Links of x to sets that no earlier link or search covers."""
         lists, size = self.shingle[self.own[x] : self.own[x + 1]], int(self.sizes[x])
@@ -151,7 +176,10 @@ class _Index:
             return
         hits = max(1, least // 4)
         short, long = np.split(lists, [len(lists) - least + hits])
-        sets = self.postings[ranges(self.bounds[short], self.df[short])] % self.n
+        postings, bounds, _ = self._lists(x)
+        if not len(postings):
+            return
+        sets = postings[ranges(bounds[short], bounds[short + 1] - bounds[short])] % self.n
         count = np.bincount(sets, minlength=self.n)
         found = np.flatnonzero((count >= hits) & ~self.searched)
         found = found[np.argsort(-count[found], kind="stable")]
@@ -159,8 +187,8 @@ class _Index:
         while len(found := found[self.component[found] != self.component[x]]):
             now, found, step = found[:step], found[step:], max(1, min(4 * step, _PROBES // len(lists)))
             probes = long[:, None] * self.n + now
-            at = np.minimum(np.searchsorted(self.postings, probes), len(self.postings) - 1)
-            both = count[now] + (self.postings[at] == probes).sum(axis=0)
+            at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
+            both = count[now] + (postings[at] == probes).sum(axis=0)
             for y in now[100 * both >= self.percent * (size + self.sizes[now] - both)].tolist():
                 if self.component[y] != self.component[x]:
                     self.component[self.component == self.component[y]] = self.component[x]
