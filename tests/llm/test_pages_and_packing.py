@@ -30,6 +30,26 @@ def test_main_text_is_the_article(spark):
         assert [r[0] for r in found] == [text, text, "", "", ""]
 
 
+def test_names_of_furniture_are_only_evidence(spark):
+    body = "".join(f"<p>Paragraph {k} has a sentence that is long enough to be read as text of the page.</p>" for k in range(4))
+    text = "\n".join(f"Paragraph {k} has a sentence that is long enough to be read as text of the page." for k in range(4))
+    menu, notes = "<nav><ul><li><a href=x>Home</a></ul></nav>", f"<div id=comments class=comments-area><ol><li class=comment><article class=comment-body>{body}</article></ol></div>"
+    whole = [
+        f"<body>{menu}<article class='post category-social'>{body}</article>",
+        f"<body>{menu}<article class='post social'>{body}</article><footer>No</footer>",
+        f"<body>{menu}<main class='widget'>{body}</main>",
+        f"<body>{menu}<div class='no-sidebar'>{body}</div><footer><p>No</p></footer>",
+        f"<body>{menu}<div class='sidebar'>{body}</div><footer><p>No</p></footer>",
+        f"<body><form id=page>{menu}<div>{body}</div></form>",
+        f"<body>{menu}<main><article class=post>{body}</article>{notes}</main>",
+        f"<body>{menu}<div><div>{body}</div><div class=comments>{body}</div></div>",
+    ]
+    plain = [f"<body>{menu}<div class=ad>Buy this now</div><div><article><h1>A title</h1>{body}</article></div><footer>No</footer>"] * 100
+    model = main_text.fit_main_text(spark.createDataFrame([(x,) for x in plain], "html string"))
+    pages = spark.createDataFrame(list(enumerate(whole)), "page_id int, html string").orderBy("page_id")
+    assert [r[0] for r in pages.select(main_text.main_text(model, F.col("html"))).collect()] == [text] * len(whole)
+
+
 def test_archives_give_back_what_was_written(spark):
     long = "<p>" + "é" * 100
     rows = [(3, "http://a/", long), (1, "http://b/%0A\r\n", long), (2, None, "short"), (4, "", "short"), (5, "u", None), (None, "v", "x" * 100), (6, "w", long)]

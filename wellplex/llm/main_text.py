@@ -7,7 +7,8 @@ up and down the tree (sum-product) give the probability that a node is content;
 that is at least one half.
 
 Pages that mark their article label themselves: what is in it is content, but for parts whose markup
-names something else.
+names something else. Such names are evidence like the rest. Long paragraphs are as common in comments as
+in articles, so within a named part only names count.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from operator import mul
 
@@ -31,17 +32,19 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 #: Elements whose text is never shown as text of the page.
 _HIDDEN = {"head", "script", "style", "noscript", "template", "title", "textarea", "select", "button", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
-#: Elements and words of class or id that name what isn't the main text.
+#: Elements and words of class or id that mostly name what isn't the main text.
 _FURNITURE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
 _FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+_NAMES = {f"tag:{x}" for x in _FURNITURE_TAGS} | {f"word:{x}" for x in _FURNITURE_WORDS}
 #: Open elements that the start of another one ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SPACE = re.compile(r"\s+")
-_WORD = re.compile(r"[a-z]+")
+#: A word goes with one before it that says it is only a topic or part of the layout, as in category-social or no-sidebar.
+_WORD = re.compile(r"(?:(?<![a-z])(?:no|not|without|has|with|category|tag|topic)[-_]+)?[a-z]+")
 
 
 class _Page(HTMLParser):
@@ -116,38 +119,57 @@ class _Page(HTMLParser):
 
     def features(self) -> list[list[str]]:
         """What is seen of each node."""
-        size, links = self.own[:], self.links[:]
+        size, links, named = self.own[:], self.links[:], self.named()
         for k in range(len(size) - 1, 0, -1):
             size[self.parents[k]] += size[k]
             links[self.parents[k]] += links[k]
         return [
-            [*seen, f"own:{min(own, 1023).bit_length() // 2}", f"links:{4 * links[k] // size[k] if size[k] else -1}"]
+            [x for x in seen if x in _NAMES] if named[k] else [*seen, f"own:{min(own, 1023).bit_length() // 2}", f"links:{4 * links[k] // size[k] if size[k] else -1}"]
             for k, (seen, own) in enumerate(zip(self.seen, self.own, strict=True))
         ]
 
-    def around(self) -> set[int]:
-        """Nodes that hold a marked article."""
+    def _with_parents(self, nodes: Iterable[int]) -> set[int]:
         out = {0}
-        for k, tag in enumerate(self.tags):
-            while tag in _ARTICLE and (k := self.parents[k]) > 0:
+        for k in nodes:
+            while k not in out:
                 out.add(k)
+                k = self.parents[k]
         return out
 
-    def named(self) -> set[int]:
-        """Nodes that markup names as furniture, but for those around a marked article."""
-        around = self.around()
-        names = {f"tag:{x}" for x in _FURNITURE_TAGS} | {f"word:{x}" for x in _FURNITURE_WORDS}
-        return {k for k, seen in enumerate(self.seen) if k not in around and not names.isdisjoint(seen)}
+    def named(self) -> list[int]:
+        """For each node the outermost element around it, or itself, that markup names as furniture; 0 if there is none.
+
+        Names don't count on the first article and main element and what is around them, on articles outside
+        others, and on an element with over a hundred characters and ten times the text of all that has no such
+        name: it holds the page.
+        """
+        spared = self._with_parents(self.tags.index(x) for x in _ARTICLE if x in self.tags)
+        inner = [False]
+        for k in range(1, len(self.tags)):
+            inner.append(inner[self.parents[k]] or self.tags[self.parents[k]] == "article")
+            if self.tags[k] in _ARTICLE and not inner[k]:
+                spared.add(k)
+        names = {k for k, seen in enumerate(self.seen) if not _NAMES.isdisjoint(seen)} - spared
+        while True:
+            out, text = [0], Counter({0: self.own[0] - self.links[0]})
+            for k in range(1, len(self.tags)):
+                out.append(out[self.parents[k]] or (k if k in names else 0))
+                text[out[k]] += self.own[k] - self.links[k]
+            most = max(text, key=text.__getitem__)
+            if text[most] <= 10 * max(10, text[0]):
+                return out
+            names.remove(most)
 
     def labels(self) -> list[int] | None:
         """The kind of each node, if the page marks its article."""
         if _ARTICLE.isdisjoint(self.tags):
             return None
-        named, around = self.named(), self.around()
+        named = self.named()
+        around = self._with_parents(k for k, tag in enumerate(self.tags) if tag in _ARTICLE and not named[k])
         out = [_STRUCTURE]
         for k in range(1, len(self.tags)):
             above = out[self.parents[k]]
-            if above == _FURNITURE or k in named:
+            if above == _FURNITURE or named[k]:
                 out.append(_FURNITURE)
             elif self.tags[k] in _ARTICLE or above == _CONTENT:
                 out.append(_CONTENT)
@@ -172,10 +194,8 @@ def _content(page: _Page, model: Model) -> list[float]:
         logs = [sum(x) for x in zip(*(model[x] for x in seen if x in model), strict=True)] or [0.0] * len(_KINDS)
         top = max(logs)
         up.append(_scaled([math.exp(max(x - top, -300)) for x in logs]))
-    sent, named = [[1.0] * len(_KINDS)] * len(up), page.named()
+    sent = [[1.0] * len(_KINDS)] * len(up)
     for k in range(len(up) - 1, 0, -1):
-        if k in named:  # its kind is known, whatever it holds
-            up[k] = _scaled([0.0, 0.0, 1.0])
         own = up[k]
         sent[k] = _scaled([sum(map(mul, to, own)) for to in below])
         up[page.parents[k]] = _scaled(list(map(mul, up[page.parents[k]], sent[k])))
@@ -190,7 +210,7 @@ def _content(page: _Page, model: Model) -> list[float]:
 def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000) -> Model:
     """Counts what labelled pages show, in a sample of about `max_pages` pages spread by a hash.
 
-    What markup names as furniture isn't learned; it is known.
+    Names of furniture begin with a hundred sightings as such, which pages can outweigh.
     """
     pages = pages.select(F.col(html).alias("html")).filter(F.col("html").isNotNull())
     share = max_pages / max(max_pages, pages.count())
@@ -213,15 +233,15 @@ def fit_main_text(pages: DataFrame, html: str = "html", max_pages: int = 4_000)
     for x, label, n in sample.mapInArrow(count, "seen string, label int, n bigint").groupBy("seen", "label").agg(F.sum("n")).collect():
         counts[x, label] += n
     nodes = [max(100, sum(n for (x, y), n in counts.items() if y == kind and x.startswith("tag:"))) for kind in _KINDS]
-    seen = {x for x, _ in counts if ":" in x and not x.startswith("below:")} | {f"tag:{x}" for x in ("h1", "h2", "h3", "p")}
+    seen = {x for x, _ in counts if ":" in x and not x.startswith("below:")} | {f"tag:{x}" for x in ("h1", "h2", "h3", "p")} | _NAMES
     model = {}
     for x in seen:
-        odds = [math.log((counts[x, y] + 1) / (nodes[y] + 2)) for y in _KINDS]
+        odds = [math.log((counts[x, y] + (100 if x in _NAMES and y == _FURNITURE else 1)) / (nodes[y] + 2)) for y in _KINDS]
         # Furniture of all pages is richer than what stands around marked articles.
         odds[_FURNITURE] = max(odds[_FURNITURE], odds[_CONTENT] - 3)
         model[x] = tuple(odds)
     for x in _ARTICLE:
-        model[f"tag:{x}"] = (-10.0, 0.0, -10.0)
+        model[f"tag:{x}"] = (-20.0, 0.0, -20.0)
     for x, first in (("root", (98, 1, 1)), (f"below:{_STRUCTURE}", (5, 5, 5)), (f"below:{_CONTENT}", (0.01, 95, 5)), (f"below:{_FURNITURE}", (0.01, 0.01, 100))):
         both = [counts[x, y] + first[y] for y in _KINDS]
         model[x] = tuple(n / sum(both) for n in both)
