@@ -19,8 +19,14 @@ from wellplex.llm.store import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are in no language, and names the language of those that have none."""
-    found = docs.withColumn("found_language", predict_language(fit_languages(docs), F.col("text"))["lang_pred"])
+    """Drops texts that are null or have no letter, and names the language of documents that have none.
+
+    A lang that is set stays, whatever the text looks like. Where no document has one to learn from, all stay null.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found_language", predict_language(model, F.col("text"))["lang_pred"])
     named = found.filter("found_language <> 'und'").withColumn("lang", F.coalesce("lang", "found_language"))
     return named.select(docs.columns)
 

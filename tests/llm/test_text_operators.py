@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from wellplex.llm import contamination, fingerprints, languages, repeats, similarity, toxicity
 
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -126,6 +127,14 @@ def test_languages_of_held_out_rows(spark):
     assert {r[0].lang_pred for r in asked.select(languages.predict_language(nothing, F.col("text"))).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "lolo", None), (2, "tété 1", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    raw = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert sorted(identify_language(spark, raw, "").collect()) == rows[:2]
+    some = raw.union(spark.createDataFrame([(6, "lolo", "aa"), (7, "12", "aa")], raw.schema))
+    assert {r.doc_id: r.lang for r in identify_language(spark, some, "").collect()} == {1: "aa", 2: "aa", 6: "aa"}
+
+
 def test_toxicity_of_held_out_rows(spark):
     """The insults stand for toxic words."""
     rng = random.Random(3)
