@@ -147,3 +147,25 @@ def test_toxicity_of_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in found)
     assert sum((r.score >= 0.3) == bool(r.toxic) for r in found if r.doc_id < 600) >= 190
     assert toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic").limit(0)) is None
+
+
+@pytest.mark.parametrize("kind", ["short", "no spaces", "many"])
+def test_toxicity_of_any_word(spark, kind):
+    """The insults stand for toxic words: short ones, some inside runs without spaces, and more than a few hundred long ones."""
+    rng = random.Random(9)
+    plain = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(300)]
+    signs = [chr(0x4E00 + k) for k in range(300)]
+    many = ["".join(rng.choices("mnopqrstuvwxyz", k=9)) for _ in range(400)]
+
+    def text(bad):
+        if kind == "no spaces":
+            run = rng.choices(signs, k=60)
+            return "".join([*run[:20], *(["笨蛋"] if bad else []), *run[20:]])
+        return " ".join([*rng.choices(plain, k=60), *((["git"] if kind == "short" else rng.sample(many, 24)) if bad else [])])
+
+    docs = spark.createDataFrame([(k, text(k % 2), k % 2) for k in range(1600)], "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.filter("doc_id < 1400"))
+    if kind == "many":
+        assert all(w.encode("utf-32-le") in model.toxic for w in many)
+    found = docs.filter("doc_id >= 1400").select("toxic", toxicity.toxicity(model, F.col("text")).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) >= 190
