@@ -22,14 +22,12 @@ from wellplex.llm.store import stored
 from wellplex.llm.tokens import Encoder
 
 _COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint"
-#: Pieces and ids that a task remembers at most.
-_KEEP_PIECES, _KEEP_IDS = 1 << 18, 1 << 22
 #: Pairs of ids that a task counts before it passes them on.
 _PAIRS = 1 << 20
 
 
 class PieceEncoder:
-    """Encodes texts with a SentencePiece model, each word with the blanks before it by itself; words seen before come from memory."""
+    """Encodes words with a SentencePiece model. A word begins with a blank, and lies behind a sign that is none."""
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -37,47 +35,47 @@ class PieceEncoder:
         if any("▁" in x.lstrip("▁") for x in pieces) or self.model.decode(self.model.encode("a  b ")) != "a  b ":
             raise ValueError(f"{path}: words must be encoded apart, with all their blanks")
         self.bytes = [bytes([int(x[3:5], 16)]) if self.model.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(pieces)]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends, self.same = np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, bool)
-
-    def _learn(self, keys: list[int], words: list[bytes]) -> None:
+        self.sizes = np.array([len(x) for x in self.bytes], np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, where each word begins in them, and whether the ids give back its bytes."""
+        data, bounds = flat(words)
+        sizes, same = np.diff(bounds), np.ones(len(words), bool)
+        # The model writes blanks as U+2581, and a blank at a word's end would join those of the next.
+        apart = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81))
+        alone = np.zeros(len(words), bool)
+        alone[np.searchsorted(bounds, apart, "right") - 1] = True
+        alone |= data[bounds[1:] - 1] == 32
+        ends = np.cumsum(sizes[~alone])
+        # Many words at once, but not too many, as the model slows down on long texts.
+        text, few = data[np.repeat(~alone, sizes)].tobytes(), [0, *ends[63:-1:64].tolist(), int(ends[-1]) if len(ends) else 0]
+        found = self.model.encode(["a" + text[a:b].decode() for a, b in zip(few, few[1:], strict=False)], num_threads=1)
+        ids = np.array([k for x in found for k in x[1:]], np.int64)
+        cuts = np.cumsum(self.sizes[ids])
+        last = np.searchsorted(cuts, ends)
+        if len(ends) and (cuts[-1] != ends[-1] or (cuts[last] != ends).any()):  # the model changes some sign
+            alone[:], ids, last = True, ids[:0], last[:0]
         # A letter before each word keeps the model from adding a blank to the word itself.
-        found = [x[1:] for x in self.model.encode(["a" + x.decode() for x in words], num_threads=1)]
-        self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys)), strict=True))
-        self.ids = np.concatenate([self.ids, np.array([k for x in found for k in x], np.int64)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        same = [b"".join([self.bytes[k] for k in x]) == word for x, word in zip(found, words, strict=True)]
-        self.same = np.concatenate([self.same, np.array(same, bool)])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For texts that begin with a blank: the ids of all, where each text begins in them, and whether the ids give back its bytes."""
-        data, bounds = flat(texts)
-        if not len(data):
-            return np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64), np.ones(len(texts), bool)
-        blank = data == 32
-        begin = blank.copy()
-        begin[1:] &= ~blank[:-1]
-        begin[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
-        starts = np.flatnonzero(begin)
-        ends = np.append(starts[1:], len(data))
-        unique, first, which = np.unique(Stretches(BYTE_VALUES[data]).of(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > _KEEP_PIECES or len(self.ids) > _KEEP_IDS:
-            self._forget()
-        keys = unique.tolist()
-        word = np.array([self.known.get(k, -1) for k in keys], np.int64)
-        new = np.flatnonzero(word < 0)
-        if len(new):
-            word[new] = len(self.known) + np.arange(len(new))
-            self._learn(unique[new].tolist(), [data[a:b].tobytes() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)])
-        word = word[which]
-        sizes = self.ends[word + 1] - self.ends[word]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        text = np.searchsorted(starts, bounds)
-        wrong = np.concatenate([[0], np.cumsum(~self.same[word])])
-        return self.ids[ranges(self.ends[word], sizes)], total[text], wrong[text[1:]] == wrong[text[:-1]]
+        rest = [data[bounds[k] : bounds[k + 1]].tobytes() for k in np.flatnonzero(alone)]
+        found = [x[1:] for x in self.model.encode(["a" + x.decode() for x in rest], num_threads=1)] if rest else []
+        same[alone] = [b"".join([self.bytes[k] for k in x]) == word for x, word in zip(found, rest, strict=True)]
+        many, first = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        many[~alone], many[alone] = np.diff(last, prepend=-1), [len(x) for x in found]
+        first[~alone] = last + 1 - many[~alone]
+        first[alone] = len(ids) + np.cumsum(many[alone]) - many[alone]
+        ids = np.concatenate([ids, np.array([k for x in found for k in x], np.int64)])
+        return ids[ranges(first, many)], np.concatenate([[0], np.cumsum(many)]), same
+
+
+def words_of(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where words begin: at texts, and at blanks behind a sign that isn't white space. No token of either tokenizer lies across."""
+    begin = data == 32
+    before, second = np.roll(data, 1), np.roll(data, 2)
+    # Bytes before the last one of white space beyond ASCII; some other signs have them too.
+    white = (before >= 0x80) & np.isin(second, [0xC2, 0x80, 0x81, 0x9A])
+    begin &= (before > 32) & ~white
+    begin[texts[:-1][texts[:-1] < texts[1:]]] = True
+    return np.flatnonzero(begin)
 
 
 def uneven_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
@@ -87,23 +85,27 @@ def uneven_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]
     one to one, both lists agree at the current shift: stretches that double in length are compared
     until they differ, then shorter ones up to the first difference.
     """
-    found, i, shift = [], 0, 0
-    while i < len(a):
-        step = 1
-        while i < len(a) and a[i : i + step] == b[i + shift : i + shift + step]:
-            i += step
-            step *= 2
-        while step := step // 2:
-            if a[i : i + step] == b[i + shift : i + shift + step]:
+    found, i, shift, n = [], 0, 0, len(a)
+    while i < n:
+        if a[i] == b[i + shift]:
+            i, step = i + 1, 2
+            while i < n and a[i : i + step] == b[i + shift : i + shift + step]:
                 i += step
-        if i >= len(a):
-            break
+                step *= 2
+            while step := step // 2:
+                if a[i : i + step] == b[i + shift : i + shift + step]:
+                    i += step
+            if i >= n:
+                break
         x, y = i, i + shift
-        while a[x] != b[y]:
-            if a[x] < b[y]:
+        p, q = a[x], b[y]
+        while p != q:
+            if p < q:
                 x += 1
+                p = a[x]
             else:
                 y += 1
+                q = b[y]
         found.append((i, x + 1, i + shift, y + 1))
         i, shift = x + 1, y - x
     return found
@@ -118,8 +120,7 @@ class _Encoders:
         ids = [self.a.merge.encode_single_token(x) for x in tokens]
         self.a_sizes = np.zeros(max(ids) + 1, np.int64)
         self.a_sizes[ids] = [len(x) for x in tokens]
-        self.b_sizes = np.array([len(x) for x in self.b.bytes], np.int64)
-        most = max(len(self.a_sizes), len(self.b_sizes))
+        most = max(len(self.a_sizes), len(self.b.sizes))
         self.digits = np.array([str(k).encode() for k in range(most)])
         self.digits = self.digits.view(np.uint8).reshape(most, -1)
 
@@ -130,17 +131,30 @@ def _encoders(a: str, b: str) -> _Encoders:
 
 
 class _Aligned:
-    """The aligned tokens of a column of texts that begin with a blank, or are null."""
+    """The aligned tokens of a column of texts that begin with a blank, or are null. Each word is aligned once."""
 
     def __init__(self, texts: pa.Array, both: _Encoders):
         self.n, self.digits = len(texts), both.digits
-        (a, a_bounds), (b, b_bounds, same) = both.a.encode(texts), both.b.encode(texts)
-        a_text, b_text = (np.repeat(np.arange(self.n), np.diff(x)) for x in (a_bounds, b_bounds))
-        use_a, use_b = same[a_text], same[b_text]
-        #: Ids of each side, and the text that each token belongs to.
-        self.a, self.a_text = a[use_a].astype(np.int64), a_text[use_a]
-        self.b, self.b_text = b[use_b], b_text[use_b]
-        a_ends, b_ends = np.cumsum(both.a_sizes[self.a]), np.cumsum(both.b_sizes[self.b])
+        data, bounds = flat(texts)
+        starts = words_of(data, bounds)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        _, first, word = np.unique(Stretches(BYTE_VALUES[data]).of(starts, ends), return_index=True, return_inverse=True)
+        sizes = (ends - starts)[first]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts[first], sizes)]))
+        (a, a_bounds), (b, b_bounds, same) = both.a.encode(words), both.b.encode(words) if len(words) else (np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, bool))
+
+        a_word, b_word = (np.repeat(np.arange(len(words)), np.diff(x)) for x in (a_bounds, b_bounds))
+        use_a, use_b = same[a_word], same[b_word]
+        text = np.searchsorted(bounds, starts, "right") - 1
+        whole = np.bincount(text, ~same[word], self.n)[text] == 0
+        #: The words of texts that the tokens give back: which, and in which text.
+        self.word, self.text = word[whole], text[whole]
+        #: Ids of each side, and the word that each token belongs to.
+        self.a, self.a_word = a[use_a].astype(np.int64), a_word[use_a]
+        self.b, self.b_word = b[use_b], b_word[use_b]
+        self.words = len(words)
+        a_ends, b_ends = np.cumsum(both.a_sizes[self.a]), np.cumsum(both.b.sizes[self.b])
 
         uneven = np.array(uneven_groups(a_ends.tolist(), b_ends.tolist()), np.int64).reshape(-1, 4)
         in_a, in_b = (ranges(uneven[:, k], uneven[:, k + 1] - uneven[:, k]) for k in (0, 2))
@@ -155,36 +169,47 @@ class _Aligned:
         cuts = np.union1d(a_ends[in_a], b_ends[in_b])
         link_a = np.concatenate([np.flatnonzero(even_a), in_a[np.searchsorted(a_ends[in_a], cuts)]])
         link_b = np.concatenate([np.flatnonzero(even_b), in_b[np.searchsorted(b_ends[in_b], cuts)]])
-        #: For each pair of tokens that overlap: the text, and both ids as one number.
-        self.link_text, self.links = self.a_text[link_a], self.a[link_a] << 32 | self.b[link_b]
+        order = np.argsort(link_a, kind="stable")
+        #: For each pair of tokens that overlap: the word, and both ids as one number.
+        self.link_word, self.links = self.a_word[link_a[order]], self.a[link_a[order]] << 32 | self.b[link_b[order]]
 
-    def per_text(self, text: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(text, weights, self.n).astype(np.int64)
+    def per_text(self, word: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """Sums over each text of what its words hold."""
+        return np.bincount(self.text, np.bincount(word, weights, self.words)[self.word], self.n).astype(np.int64)
 
     def documents(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of ids, and in how many texts each is linked."""
-        order = np.lexsort([self.links, self.link_text])
-        text, links = self.link_text[order], self.links[order]
-        new = np.ones(len(links), bool)
-        new[1:] = (links[1:] != links[:-1]) | (text[1:] != text[:-1])
-        return np.unique(links[new], return_counts=True)
+        both = np.unique(self.text * self.words + self.word)
+        text, word = both // max(1, self.words), both % max(1, self.words)
+        starts = np.searchsorted(self.link_word, np.arange(self.words + 1))
+        pairs, pair = np.unique(self.links, return_inverse=True)
+        pair = pair[ranges(starts[word], np.diff(starts)[word])]
+        found = np.unique(np.repeat(text, np.diff(starts)[word]) * len(pairs) + pair) % max(1, len(pairs))
+        n = np.bincount(found, minlength=len(pairs))
+        return pairs[n > 0], n[n > 0]
 
     def groups(self) -> pa.Array:
         """The groups of each text as `a1,a2|b1;a3|b2,b3`."""
         a_group, b_group = np.cumsum(self.a_first) - 1, np.cumsum(self.b_first) - 1
         a_start, b_start = np.flatnonzero(self.a_first), np.flatnonzero(self.b_first)
-        a_last, b_last = np.append(self.a_first[1:], True), np.append(self.b_first[1:], True)
-        ends = np.append(self.b_text[1:] != self.b_text[:-1], True)[: len(self.b)]
+        a_last, b_last = (np.append(x[1:], True)[: len(x)] for x in (self.a_first, self.b_first))
         a_place = np.arange(len(self.a)) + b_start[a_group]
         b_place = np.arange(len(self.b)) + np.append(a_start[1:], len(self.a))[b_group]
         written = np.zeros((len(self.a) + len(self.b), self.digits.shape[1] + 1), np.uint8)
         written[a_place, :-1], written[b_place, :-1] = self.digits[self.a], self.digits[self.b]
-        written[a_place, -1] = np.where(a_last[: len(self.a)], ord("|"), ord(","))
-        written[b_place, -1] = np.where(ends, 0, np.where(b_last[: len(self.b)], ord(";"), ord(",")))
+        written[a_place, -1] = np.where(a_last, ord("|"), ord(","))
+        written[b_place, -1] = np.where(b_last, ord(";"), ord(","))
         sizes = np.concatenate([[0], np.cumsum(np.count_nonzero(written, axis=1))])
-        bounds = sizes[np.concatenate([[0], np.cumsum(self.per_text(self.a_text) + self.per_text(self.b_text))])]
-        data = written.ravel()
-        return pa.LargeStringArray.from_buffers(self.n, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[data != 0]))
+        tokens = np.bincount(self.a_word, minlength=self.words) + np.bincount(self.b_word, minlength=self.words)
+        bounds = sizes[np.concatenate([[0], np.cumsum(tokens)])]
+        data = written[written != 0]
+        many = np.diff(bounds)[self.word]
+        data = data[ranges(bounds[self.word], many)]
+        own = np.bincount(self.text, many, self.n).astype(np.int64)
+        keep = np.ones(len(data), bool)
+        keep[np.cumsum(own)[own > 0] - 1] = False  # no sign after the last group
+        ends = np.concatenate([[0], np.cumsum(np.maximum(own - 1, 0))]).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(self.n, pa.py_buffer(ends), pa.py_buffer(data[keep]))
 
 
 def _spaced(text: str) -> Column:
@@ -254,8 +279,8 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, doc_id: st
                 known = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
                 n_link, best_link = (np.where(known, x[at] if len(pairs) else 0, 0)[which] for x in (n, best))
                 columns = [
-                    found.per_text(found.a_text), found.per_text(found.b_text), found.per_text(found.a_text[found.a_first]),
-                    found.per_text(found.link_text), found.per_text(found.link_text, best_link), found.per_text(found.link_text, n_link),
+                    found.per_text(found.a_word), found.per_text(found.b_word), found.per_text(found.a_word[found.a_first]),
+                    found.per_text(found.link_word), found.per_text(found.link_word, best_link), found.per_text(found.link_word, n_link),
                 ]
                 own = [batch.column(k) for k in range(batch.num_columns) if batch.schema.names[k] != "text"]
                 names = [x for x in batch.schema.names if x != "text"] + [x.split()[0] for x in _COUNTS.split(", ")] + ["groups"]
