@@ -198,22 +198,14 @@ def compacted_plates(listing: DataFrame) -> DataFrame:
     return p.groupBy(*PLATE_KEYS).agg(F.min("plate_path").alias("plate_path"))
 
 
-def ancestors(path: Column | str) -> Column:
-    """Every proper ancestor folder of a slash-separated path."""
-    p = F.col(path) if isinstance(path, str) else path
-    parts = F.split(p, "/", -1)
-    n = F.size(parts)
-    return F.when(
-        n > 1,
-        F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/")),
-    ).otherwise(F.array())
-
-
-def files_under(folders: DataFrame, listing: DataFrame, folder_col: str = "plate_path") -> DataFrame:
-    """Listing files lying below each folder (path starts with folder + "/").
-
-    The prefix test becomes an equi-join on each file's ancestor folders,
-    so no pair of folder and file is ever compared outside a hash join.
+def files_under(folders: DataFrame, files: DataFrame, folder_col: str = "plate_path") -> DataFrame:
+    """Files lying below each folder (path starts with folder + "/"), with all columns of both sides.
+
+    Each path is cut at the depths that folders have, so the prefix test is an equi-join with a row per file
+    and depth, and folders usually all have one depth.
     """
-    expanded = listing.select("path", "size", F.explode(ancestors("path")).alias(folder_col))
-    return folders.join(expanded, folder_col)
+    depth = F.size(F.split(folder_col, "/", -1))
+    depths = sorted(r[0] for r in folders.where(F.col(folder_col).isNotNull()).select(depth).distinct().collect())
+    cuts = F.array(*[F.substring_index("path", "/", d) for d in depths]) if depths else F.array().cast("array<string>")
+    below = files.withColumn(folder_col, F.explode(F.array_distinct(cuts)))
+    return folders.join(below.where(F.length("path") > F.length(folder_col)), folder_col)

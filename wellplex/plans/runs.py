@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellplex.functions.keys import ID_SEP, TARGET_SEGMENT
+from wellplex.functions.keys import ID_SEP
 from wellplex.operators import ledger as L
 from wellplex.operators import results as R
 from wellplex.plans.cells import channel_map_rows
 from wellplex.plans.manifest import build_manifest
+from wellplex.plans.transfers import planned_copies
+from wellplex.sinks.ledger import Ledger
 from wellplex.sinks.tables import output_root, write_parquet
-from wellplex.sources.tables import BATCH, PLATE, PLATE_KEYS, SOURCE, Tables
+from wellplex.sinks.transfer import OUTCOME, copy_files
+from wellplex.sources.tables import BATCH, PLATE, PLATE_KEYS, SCHEMAS, SOURCE, Tables
 
 DEFAULT_TARGET_PREFIX = "s3://release"
 DEFAULT_RELEASE = "v1"
@@ -72,14 +76,28 @@ def new_jobs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.select("job_name", *PLATE_KEYS, F.lit("todo").alias("status"), "plate_path")
 
 
+def _added_jobs(spark: SparkSession, out: str) -> DataFrame:
+    """Job files that earlier releases appended."""
+    try:
+        return spark.read.schema(SCHEMAS["job_files"]).parquet(f"{out}/jobs")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS["job_files"])
+
+
+def _all_jobs(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return _job_files(spark, root).unionByName(_added_jobs(spark, out))
+
+
 def release_and_job_list(
-    spark: SparkSession, root: str, release: str = DEFAULT_RELEASE, out_path: str | None = None
+    spark: SparkSession, root: str, release: str = DEFAULT_RELEASE, out_path: str | None = None, jobs_path: str | None = None
 ) -> DataFrame:
     """Stamp the release on every compacted plate and append a todo job for
     each plate that has none; existing jobs are left as they are.
 
-    Jobs already appended by an earlier run are not appended again, so a
-    rerun adds nothing.
+    Jobs go where :func:`plate_transfer_run` claims them (its ``out_path``). Those
+    appended by an earlier run are not appended again, so a rerun adds nothing.
     """
     out = out_path or output_root(spark, f"release/{release}", root)
     plates = R.compacted_plates(_listing(spark, root)).select(*PLATE_KEYS)
@@ -87,13 +105,14 @@ def release_and_job_list(
         f"{out}/channel_map"
     )
     jobs = new_jobs(spark, root)
-    ledger = f"{out}/job_ledger"
-    try:
-        seen = spark.read.parquet(ledger).select("job_name")
-        fresh = jobs.join(seen, "job_name", "left_anti")
-    except Exception:  # no ledger yet
-        fresh = jobs
-    fresh.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(ledger)
+    ledger = jobs_path or output_root(spark, "transfer", root)
+    files = jobs.select(
+        F.concat("job_name", F.lit(".txt")).alias("file_name"),
+        F.concat_ws("\n", "status", "plate_path", F.lit("---"), F.lit("")).alias("body"),
+        F.current_timestamp().alias("modified_at"),
+    )
+    fresh = files.join(_added_jobs(spark, ledger).select("file_name"), "file_name", "left_anti")
+    fresh.write.mode("append").parquet(f"{ledger}/jobs")
     return jobs
 
 
@@ -155,27 +174,6 @@ def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def transfer_plan(spark: SparkSession, root: str, k: int = 1, prefix: str = DEFAULT_TARGET_PREFIX) -> DataFrame:
-    """Files to copy for the next ``k`` todo jobs (in file-name order) and
-    their target keys."""
-    return _planned_files(spark, root, next_jobs(spark, root, k), prefix)
-
-
-def next_jobs(spark: SparkSession, root: str, k: int = 1, updates: DataFrame | None = None) -> DataFrame:
-    """The next ``k`` todo jobs in file-name order, without those that ``updates`` has already."""
-    jobs = L.scan_jobs(_job_files(spark, root)).where(F.col("valid") & (F.col("status") == "todo"))
-    if updates is not None:
-        jobs = jobs.join(updates, "job_name", "left_anti")
-    return jobs.orderBy("file_name").limit(k).select("job_name", "plate_path")
-
-
-def _planned_files(spark: SparkSession, root: str, claimed: DataFrame, prefix: str) -> DataFrame:
-    files = R.files_under(claimed, _listing(spark, root))
-    pos = F.regexp_instr("path", F.lit(TARGET_SEGMENT))
-    dst = F.when(pos > 0, F.concat(F.lit(prefix + "/"), F.substring("path", pos, F.length("path"))))
-    return files.select("job_name", F.col("path").alias("src_path"), dst.alias("dst_key"), F.col("size").alias("bytes"))
-
-
 def plate_transfer_run(
     spark: SparkSession,
     root: str,
@@ -184,35 +182,24 @@ def plate_transfer_run(
     dry_run: bool = True,
     out_path: str | None = None,
 ) -> DataFrame:
-    """Claim the next todo jobs and plan (or, with ``dry_run=False``, run)
-    the copy of every file of each claimed plate.
-
-    A dry run changes nothing. A real run appends its claims to the update
-    ledger as ``ongoing`` before any copy, and the next run claims other
-    jobs, also where a claimed plate has no files. It records one outcome per file and then appends ``success``
-    (with ``Successfully uploaded N files.``) only when every file copied,
-    else ``error``. The plan is returned either way.
-    """
-    from wellplex.sinks.transfer import append_updates, copy_files, read_updates
+    """Claim the next ``k`` todo jobs and plan (or, with ``dry_run=False``, run) the copy of every file
+    of each claimed plate.
 
+    A dry run changes nothing. A real run marks its jobs ongoing in the ledger before any copy, stores one outcome
+    per file, and then appends each job's final status: ``success`` (with ``Successfully uploaded N files.``) only if
+    every file was copied, else ``error``. The next run claims other jobs. Jobs that
+    :func:`release_and_job_list` appended are claimed too. The plan is returned either way.
+    """
     out = out_path or output_root(spark, "transfer", root)
-    updates = read_updates(spark, f"{out}/updates")
-    jobs = next_jobs(spark, root, k, updates)
+    ledger, jobs = Ledger(spark, f"{out}/updates"), L.scan_jobs(_all_jobs(spark, root, out))
+    claimed = ledger.next_jobs(jobs, k) if dry_run else ledger.claim(jobs, k)
+    plan = planned_copies(claimed, _listing(spark, root), prefix)
+    plan = plan.select("job_name", "src_path", "dst_key", F.col("size").alias("bytes"))
     if dry_run:
-        return _planned_files(spark, root, jobs, prefix)
-    write_parquet(jobs, f"{out}/claims")
-    claimed = spark.read.schema(jobs.schema).parquet(f"{out}/claims")
-    append_updates(claimed, "ongoing", None, f"{out}/updates")
-    plan = _planned_files(spark, root, claimed, prefix)
-    write_parquet(plan, f"{out}/plan")
-    plan = spark.read.schema(plan.schema).parquet(f"{out}/plan")
-    outcomes = copy_files(plan.repartition("src_path"))
-    write_parquet(outcomes, f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    per_job = outcomes.groupBy("job_name").agg(F.bool_and("ok").alias("ok"), F.count(F.lit(1)).alias("n"))
-    done = per_job.where("ok")
-    append_updates(done, "success", F.format_string("Successfully uploaded %d files.", F.col("n")), f"{out}/updates")
-    append_updates(per_job.where(~F.col("ok")), "error", F.lit("upload failed"), f"{out}/updates")
+        return plan
+    # Listed files are rows without their bytes: only a number of tasks of its own spreads the copies.
+    write_parquet(copy_files(plan.repartition(spark.sparkContext.defaultParallelism * 4, "src_path")), f"{out}/outcomes")
+    ledger.finish(claimed, spark.read.schema(OUTCOME).parquet(f"{out}/outcomes"))
     return plan
 
 

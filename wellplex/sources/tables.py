@@ -100,7 +100,10 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("modified_at", T.TimestampType()),
         ]
     ),
+    "transfer_files": T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())]),
+    "calibration_stacks": T.StructType([T.StructField("id", T.StringType()), T.StructField("content", T.BinaryType())]),
 }
+SCHEMAS["transfer_queue"] = SCHEMAS["job_files"]
 
 
 def table_path(root: str, name: str) -> str:
