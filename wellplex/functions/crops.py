@@ -9,6 +9,8 @@ time.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -44,7 +46,7 @@ def _planes(data: bytes, shape) -> np.ndarray | None:
     if not shape:
         return None
     arr = np.frombuffer(data, dtype="<f4")
-    return arr.reshape(shape[0], -1) if shape[0] > 0 else None
+    return arr.reshape(shape[0], math.prod(shape[1:])) if shape[0] > 0 else None
 
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
@@ -86,8 +88,7 @@ def _mask_areas(data: pd.Series, shape: pd.Series) -> pd.DataFrame:
             nuc.append(None)
             cell.append(None)
             continue
-        h = int(s[1])
-        masks = planes[:2].reshape(2, h, -1)
+        masks = planes[:2].reshape(2, int(s[1]), math.prod(int(n) for n in s[2:]))
         nuc.append(largest_region_area(masks[0] > 0))
         cell.append(largest_region_area(masks[1] > 0))
     return pd.DataFrame({"nucleus_area": pd.array(nuc, dtype="Int64"), "cell_area": pd.array(cell, dtype="Int64")})
