@@ -101,3 +101,22 @@ def mask_areas(crop: Column | str = "crop") -> Column:
     c = col_or_name(crop)
     data = F.when(is_valid(c), c.getField("data"))
     return F.when(is_valid(c), _mask_areas(data, c.getField("shape")))
+
+
+CHANNEL_MEANS = ["dna", "agp", "er", "mito", "rna"]
+
+
+@F.pandas_udf(T.StructType([T.StructField(c, T.DoubleType()) for c in CHANNEL_MEANS]))
+def _channel_means(data: pd.Series, shape: pd.Series) -> pd.DataFrame:
+    rows = np.full((len(data), len(CHANNEL_MEANS)), np.nan)
+    for k, (d, s) in enumerate(zip(data, shape)):
+        planes = None if d is None or s is None else _planes(d, s)
+        if planes is not None and planes.shape[0] == 7 and (inside := planes[1] > 0).any():
+            rows[k] = planes[2:, inside].mean(axis=1, dtype=np.float64)
+    return pd.DataFrame({c: pd.array(x, dtype="Float64") for c, x in zip(CHANNEL_MEANS, rows.T)})
+
+
+def channel_means(crop: Column | str = "crop") -> Column:
+    """Mean of each channel over the pixels of the cell mask; null where the mask has none, or the crop isn't valid or of seven planes."""
+    c = col_or_name(crop)
+    return _channel_means(F.when(is_valid(c), c.getField("data")), c.getField("shape"))

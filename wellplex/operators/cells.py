@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellplex.functions import crops as C
-from wellplex.functions.keys import CROP_CHANNELS, batch_source, channel_name, equivalent_diameter, id_parts
+from wellplex.functions.keys import CROP_CHANNELS, ID_SEP, batch_source, channel_name, equivalent_diameter, id_parts
 from wellplex.sources.tables import BATCH, PLATE, PLATE_KEYS, SITE, SOURCE, WELL
 
 CELL_KEY = ["id", "cell_id"]
@@ -230,3 +230,29 @@ def first_cell_planes(cells: DataFrame) -> DataFrame:
         channel_name("channel_index").alias("channel_name"),
         C.plane("crop", F.col("channel_index")).alias("plane"),
     )
+
+
+def well_profiles(cells: DataFrame) -> DataFrame:
+    """Per well: its cells, and the means of their diameters and channel intensities.
+
+    Crops are reduced to seven numbers where they lie, and copies are removed from these.
+    """
+    usable = C.is_valid("crop") & (F.size("crop.shape") == 3) & (F.get("crop.shape", 0) == 7)
+    per_row = cells.where(usable).select(*CELL_KEY, C.mask_areas("crop").alias("a"), C.channel_means("crop").alias("m"))
+    distinct = per_row.dropDuplicates(CELL_KEY).withColumn("_parts", F.split("id", ID_SEP, -1)).where(F.size("_parts") == 5)
+    names = [SOURCE, BATCH, PLATE, WELL]
+    diameters = {f"{x}_diameter": equivalent_diameter(F.col(f"a.{x}_area")) for x in ("nucleus", "cell")}
+    return distinct.groupBy(*[F.get("_parts", k).alias(n) for k, n in enumerate(names)]).agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        *[F.avg(value).alias(name) for name, value in diameters.items()],
+        *[F.avg(f"m.{c}").alias(c) for c in C.CHANNEL_MEANS],
+    )
+
+
+def file_counts(stored: DataFrame) -> DataFrame:
+    """Per written file of a cell table: its cells, its sites, and the sites that another file has too. Crops aren't read."""
+    per_site = stored.select("id", F.col("_metadata.file_name").alias("file")).groupBy("id", "file").agg(F.count(F.lit(1)).alias("n"))
+    split = per_site.groupBy("id").agg(F.count(F.lit(1)).alias("n_files"))
+    return per_site.join(split, "id").groupBy("file").agg(
+        F.sum("n").alias("n_cells"), F.count(F.lit(1)).alias("n_sites"), F.count_if(F.col("n_files") > 1).alias("n_split_sites")
+    )

@@ -209,3 +209,39 @@ def files_under(folders: DataFrame, files: DataFrame, folder_col: str = "plate_p
     cuts = F.array(*[F.substring_index("path", "/", d) for d in depths]) if depths else F.array().cast("array<string>")
     below = files.withColumn(folder_col, F.explode(F.array_distinct(cuts)))
     return folders.join(below.where(F.length("path") > F.length(folder_col)), folder_col)
+
+
+def release_sites(listing: DataFrame, expected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the stores of each published plate hold, against the sites they should hold.
+
+    ``expected`` has the plate keys and ``id`` of every site. Returns (plate, site) rows with the flags expected,
+    stored and compacted, and plate rows with the flags published and has_channel_map.
+    """
+    rest = STORE_TIER_PATTERN.format(tier="by_plate|by_plate_compressed") + "(.*)$"
+    files = store_files(listing, ["by_plate", "by_plate_compressed"]).withColumn("_rest", F.regexp_extract("path", rest, 5))
+    store = F.concat(F.col(PLATE), F.lit(".store/"))
+    below = F.when(F.startswith("_rest", store), F.substr("_rest", F.length(store) + 1))
+    compact = F.col("tier") == "by_plate_compressed"
+    plates = files.groupBy(*PLATE_KEYS).agg(
+        F.bool_or(~compact).alias("published"),
+        F.bool_or(compact & (F.col("_rest") == "channel_mapping.json") & (F.col("size") > 0)).alias("has_channel_map"),
+    )
+    held = files.where((F.col("size") > 0) & below.rlike("^[^/]+/.")).groupBy(*PLATE_KEYS, F.substring_index(below, "/", 1).alias("id")).agg(
+        F.bool_or(~compact).alias("stored"), F.bool_or(compact).alias("compacted")
+    )
+    sites = held.join(expected.select(*PLATE_KEYS, "id", F.lit(True).alias("expected")), [*PLATE_KEYS, "id"], "full")
+    return sites.na.fill(False, ["expected", "stored", "compacted"]), plates
+
+
+def release_check(sites: DataFrame, plates: DataFrame) -> DataFrame:
+    """Whether each published plate is ready: all its sites stored and compacted, none foreign, and the channel map there."""
+    expected = F.col("expected")
+    counts = sites.groupBy(*PLATE_KEYS).agg(
+        F.count_if(expected).alias("n_expected"),
+        F.count_if(expected & F.col("stored")).alias("n_stored"),
+        F.count_if(expected & F.col("compacted")).alias("n_compacted"),
+        F.count_if(~expected).alias("n_foreign"),
+    )
+    found = plates.where("published").join(counts, PLATE_KEYS, "left").na.fill(0)
+    ready = F.expr("n_expected > 0 and n_stored = n_expected and n_compacted = n_expected and n_foreign = 0 and has_channel_map")
+    return found.select(*PLATE_KEYS, "n_expected", "n_stored", "n_compacted", "n_foreign", "has_channel_map", ready.alias("ready"))

@@ -289,3 +289,19 @@ def publish_by_plate(spark: SparkSession, root: str, out_path: str | None = None
     plates = _cells(spark, root).select(*PLATE_KEYS).distinct()
     stored = spark.read.schema(PUBLISHED_SITES_SCHEMA).parquet(out).join(plates, PLATE_KEYS, "left_semi")
     return stored.select(*[f.name for f in PUBLISHED_SITES_SCHEMA.fields])
+
+
+def well_profiles(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Mean size and channel intensities of the cells of every well, stored by source, batch and plate."""
+    out = out_path or output_root(spark, "well_profiles", root)
+    rows = CL.well_profiles(_cells(spark, root))
+    write_parquet(rows.repartition(*PLATE_KEYS), out, partition_by=PLATE_KEYS)
+    return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
+
+
+def layout_file_counts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write both compact layouts and count the cells and sites of every file, to check their rules on the output."""
+    out = out_path or output_root(spark, "layout_check", root)
+    writers = {"plate_store_compaction": plate_store_compaction, "compact_per_site": compact_per_site}
+    found = [CL.file_counts(write(spark, root, f"{out}/{name}")).select(F.lit(name).alias("layout"), "*") for name, write in writers.items()]
+    return found[0].unionByName(found[1])

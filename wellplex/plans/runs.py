@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellplex.functions.keys import ID_SEP
+from wellplex.functions.keys import ID_SEP, plate_keys_from_id
 from wellplex.operators import ledger as L
 from wellplex.operators import results as R
 from wellplex.plans.cells import channel_map_rows
@@ -230,3 +230,15 @@ def rerun_sites(spark: SparkSession, root: str) -> DataFrame:
     stay untouched."""
     todo = R.resume_after_stop(_listing(spark, root)).select("snakemake_batch", "restart_stage")
     return build_manifest(spark, root).join(todo, "snakemake_batch")
+
+
+def release_check(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Check every published plate before a release. The missing and foreign sites of plates that aren't ready are stored."""
+    out = out_path or output_root(spark, "release_check", root)
+    expected = build_manifest(spark, root).select("id", *plate_keys_from_id("id"))
+    sites, plates = R.release_sites(_listing(spark, root), expected)
+    sites = sites.checkpoint()
+    checked = R.release_check(sites, plates).checkpoint()
+    wrong = sites.where(~(F.col("expected") & F.col("stored") & F.col("compacted")))
+    write_parquet(wrong.join(checked.where(~F.col("ready")), PLATE_KEYS, "left_semi"), f"{out}/sites_to_mend")
+    return checked
