@@ -92,9 +92,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def word_table(separators: Iterable[int]) -> np.ndarray:
-    """For each byte what it counts as in a word: itself, A-Z in lower case, 0 for a separator."""
+    """For each byte what it counts as in a word: itself, A-Z in lower case, 0 for a separator. The zero byte counts as 65, which is free."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 65
     table[[*separators]] = 0
     return table
 
