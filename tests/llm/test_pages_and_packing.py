@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 import tempfile
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,6 +59,8 @@ def test_archives_give_back_what_was_written(spark):
     made = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder, archive_bytes=600)
     assert made.agg(F.sum("records")).first()[0] == len(rows)
     found = {r.page_id: r for r in warc.read_archives(spark, folder).collect()}
+    assert warc.read_archives(spark, folder, made.limit(1)).count() == made.limit(1).first().records
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"]) for path in Path(folder).glob("*.zst") for head, _, _ in warc._records(path.read_bytes()))
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         1: ("response", None), 3: ("revisit", 1), 6: ("revisit", 1), 2: ("response", None), 4: ("response", None), 5: ("response", None), None: ("response", None)
     }
@@ -112,6 +116,17 @@ def test_sequences_are_full_and_gapless(spark):
     assert found.sequence_id.nunique() <= 1.02 * packing.least_bins(np.array(sizes), 100)
 
 
+def test_packing_stops_once_nothing_is_saved(spark):
+    """Sizes just over a third and a half: no packing meets the bound in every partition."""
+    rng = random.Random(10)
+    sizes = [rng.choice([34, 35, 51, 60]) for _ in range(3000)]
+    rows = spark.createDataFrame([(x, "own") for x in sizes], "length bigint, id string")
+    found = packing.pack_sequences(rows, length=100, group=300).toPandas()
+    assert sorted(found.length) == sorted(sizes) and set(found.id) == {"own"}
+    assert found.groupby("sequence_id").length.sum().max() <= 100
+    assert found.sequence_id.nunique() <= 1.02 * len(packing.best_fit(np.array(sizes), 100)[2])
+
+
 def test_bounds_never_exceed_what_fits():
     rng = np.random.default_rng(8)
     for _ in range(200):

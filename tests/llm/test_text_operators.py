@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identify_language
+from corpus_pipeline import drop_repeated_passages, identify_language
 from wellplex.llm import contamination, fingerprints, languages, repeats, similarity, toxicity
 
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -127,6 +127,42 @@ def test_languages_of_held_out_rows(spark):
     assert {r[0].lang_pred for r in asked.select(languages.predict_language(nothing, F.col("text"))).collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_other_rows(spark):
+    rng = random.Random(12)
+    kinds = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "hijklabc"}
+    rows = [("".join(rng.choices(letters, k=6)), name) for name, letters in kinds.items() for _ in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    model = languages.fit_languages(docs)
+    ask = lambda some: dict(spark.createDataFrame(some, docs.schema).coalesce(1).select("text", languages.predict_language(model, F.col("text"))["score"]).collect())
+    assert ask(rows) == pytest.approx(ask(rows[::-1]), rel=1e-9)
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [("lolo tata", "aa")] * 3000 + [(f"bebe {k}", "ee") for k in range(5)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=100)
+    assert model.languages[-1] == "ee"
+    asked = spark.createDataFrame([("bebe bebe",)], "text string")
+    assert asked.select(languages.predict_language(model, F.col("text"))["lang_pred"]).first()[0] == "ee"
+
+
+def test_zero_bytes_are_part_of_a_word(spark):
+    rows = spark.createDataFrame([(1, "a\0b c d"), (2, "a b c d"), (3, "\0"), (4, "a\0b C d")], "doc_id bigint, text string")
+    found = similarity.similar_documents(rows, words=3, percent=90).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in found] == [(1, 1), (2, 2), (1, 3), (1, 1)]
+
+
+def test_cuts_leave_whole_characters(spark):
+    """A replacement character of the text itself stays; one that a cut divides goes."""
+    passage = "\u65e5\u672c\u8a9e" * 20
+    rows = [(1, "x\ufffd " + passage + "\u00e9"), (2, "\ufffd yy " + passage + "\u00ea \ufffd"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_passages(spark, docs.withColumn("n_chars", F.length("text").cast("bigint")), "").collect()}
+    plain = removed(rows)
+    assert len(plain[2][0]) < len(rows[1][1].encode()) - 150
+    assert found[2].startswith("\ufffd yy") and found[2].endswith(" \ufffd") and found[2].count("\ufffd") == 2
+    assert "\u00ea" not in found[2]  # its first byte is that of the other letter, so the passage ends inside it
+
+
 def test_texts_stay_where_no_language_is_known(spark):
     rows = [(1, "lolo", None), (2, "tété 1", None), (3, "12 !", None), (4, None, None), (5, "", None)]
     raw = spark.createDataFrame(rows, "doc_id int, text string, lang string")

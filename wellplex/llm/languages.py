@@ -37,10 +37,12 @@ def _ngrams(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[texts]
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     chars = np.where(points < 1 << 16, _letters()[np.minimum(points, 0xFFFF)], points)
-    chars[begins[1:-1][begins[1:-1] < len(chars)]] |= np.uint32(1 << 21)  # no n-gram is the same over the edge of a text
     letter, found, mixed = chars != 32, [], np.zeros(len(chars), np.uint32)
     for order in _ORDERS:
         earlier = np.concatenate([np.full(min(order - 1, len(chars)), 32, np.uint32), chars[: max(0, len(chars) - order + 1)]])
+        for k in range(order - 1):  # no n-gram reaches over the edge of a text
+            at = begins[:-1] + k
+            earlier[at[at < begins[1:]]] = 32
         mixed = (mixed + earlier) * np.uint32(0x9E3779B1) + np.uint32(order)
         found.append(np.where(letter, (mixed ^ mixed >> np.uint32(15)) % np.uint32(_BUCKETS - 1) + np.uint32(1), 0).astype(np.int32))
     return begins, found
@@ -58,12 +60,15 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs: int = 20_000) -> LanguageModel:
     """Counts n-grams by language in a sample of about `max_docs` rows, spread evenly by a hash of the text.
 
-    Rows without a text or language are left out. The counts that reach the driver are bounded by
-    languages times buckets.
+    Each language has an equal part of the sample, or all its rows if it has fewer, so rare ones are
+    learned too; how likely a language is comes from all rows. Rows without a text or language are
+    left out. The counts that reach the driver are bounded by languages times buckets.
     """
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = max_docs / max(max_docs, docs.select("lang").count())
-    sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).repartition(16)
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
+    many = dict(sizes.collect())
+    share = F.col("n") * len(many) / max_docs
+    sample = docs.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * share < 1 << 20).drop("n").repartition(16)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -73,9 +78,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_d
                 have = total.setdefault(name, np.zeros((len(_ORDERS), _BUCKETS), np.int64))
                 for order, buckets in enumerate(found):
                     have[order] += np.bincount(buckets[begins[k] : begins[k + 1]], minlength=_BUCKETS)
-                have[0, 0] += 1  # documents, in place of what is no letter
         for name, have in total.items():
-            have[1:, 0] = 0
+            have[:, 0] = 0  # what is no letter
             cells = np.flatnonzero(have)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(cells)), pa.array(cells), pa.array(have.ravel()[cells])], ["lang", "cell", "n"])
 
@@ -87,8 +91,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_d
     row = np.searchsorted(names, rows.column("lang").to_pylist())
     count[row, rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
     count = count.reshape(len(names), len(_ORDERS), _BUCKETS)
-    docs_of = np.maximum(count[:, 0, 0], 1)
-    count[:, :, 0] = 0
+    docs_of = np.array([many[x] for x in names], float)
     smooth = count + 0.5
     weights = np.log(smooth / smooth.sum(axis=2, keepdims=True))
     weights[:, :, 0] = 0

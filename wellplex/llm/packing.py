@@ -110,25 +110,27 @@ def _packer(room: int, last: bool):
 def pack_sequences(pieces: DataFrame, length: int = 2048, group: int = 1 << 17) -> DataFrame:
     """Adds sequence_id and offset to rows with a `length` of 1 to `length`: where each lies, without gaps, in sequences of at most `length`.
 
-    Partitions hold about `group` pieces. Rounds end when all partitions meet their lower bound, or
-    what is left over fits in one partition.
+    Partitions hold about `group` pieces. Rounds end when all partitions meet their lower bound, when
+    what is left over fits in one partition, or when a round has saved no sequence.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("id", F.monotonically_increasing_id()))
+    pieces = pieces.drop("sequence_id", "offset")
+    pieces = stored(pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("id")))
     left, done = pieces.filter(F.col("length") < length).select("id", "length"), []
-    count = left.count()
+    count, sequences = left.count(), None
     while count:
         parts = -(-count // group)
         dealt = left.withColumn("part", F.pmod(F.xxhash64("id", F.lit(len(done))), F.lit(parts)))
         packed = stored(dealt.groupBy("part").applyInArrow(_packer(length, parts == 1), _PACKED))
-        done.append(packed.filter("settled"))
-        left = packed.filter("not settled").select("id", "length")
-        before, count = count, left.count()
-        if count > before // 2:  # no more to gain: what is left keeps its place
-            done.append(packed.filter("not settled"))
+        begins = F.col("offset") == 0
+        now, count, open_ = packed.agg(F.count_if(begins), F.count_if(~F.col("settled")), F.count_if(begins & ~F.col("settled"))).first()
+        if sequences is not None and now >= sequences:  # no more to gain: all keep their place
+            done.append(packed)
             break
-    whole = pieces.filter(F.col("length") >= length).withColumns({"sequence_id": F.col("id"), "offset": F.lit(0).cast("bigint")}).drop("id")
+        done.append(packed.filter("settled"))
+        left, sequences = packed.filter("not settled").select("id", "length"), open_
+    whole = pieces.filter(F.col("length") >= length).select("row.*", F.col("id").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     for packed in done:
-        whole = whole.unionByName(pieces.join(packed.select("id", "sequence_id", "offset"), "id").drop("id"))
+        whole = whole.unionByName(pieces.join(packed.select("id", "sequence_id", "offset"), "id").select("row.*", "sequence_id", "offset"))
     return whole
 
 

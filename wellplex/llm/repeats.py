@@ -181,7 +181,7 @@ def _split(first: np.ndarray, many: np.ndarray, chosen: np.ndarray, step: int) -
     return starts[at], np.diff(at, append=len(starts)), chosen[run[at]]
 
 
-def _without(min_bytes: int):
+def _without(min_bytes: int, whole_characters: bool):
     @F.arrow_udf("struct<clean: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
@@ -195,6 +195,9 @@ def _without(min_bytes: int):
             np.add.at(depth, starts, 1)
             np.add.at(depth, starts + windows - 1 + min_bytes, -1)
             gone = np.cumsum(depth[:-1]) > 0
+            if whole_characters and len(data):
+                character = np.cumsum((data & 0xC0) != 0x80)
+                gone = (np.bincount(character, gone) > 0)[character]
             out.append((data[~gone].tobytes(), len(data), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum())))
         clean, *counts = zip(*out, strict=True) if out else ([],) * 4
         return pa.StructArray.from_arrays([pa.array(clean, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)], ["clean", "n_bytes", "n_removed", "n_spans"])
@@ -202,13 +205,14 @@ def _without(min_bytes: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_bytes: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_bytes: int = 100, whole_characters: bool = False) -> DataFrame:
     """Takes out every byte of a text that lies in a string of `min_bytes` bytes which also starts earlier.
 
     Texts count as UTF-8. Earlier means in a text with a smaller id, or in the same text from an
     earlier start; strings are judged on the input, and never reach over two texts. Returns all
     columns but the text, and: clean (binary, what is left), n_bytes (before), n_removed, n_spans
-    (removed runs). Columns of these names are replaced.
+    (removed runs). Columns of these names are replaced. With `whole_characters`, a character that a
+    cut would divide goes too, so that UTF-8 stays valid.
 
     A null text is empty. A null id comes before all others. Rows alike in id and text are one
     document, so they keep the same bytes; other texts with one id count in the order of their checksum.
@@ -219,7 +223,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     runs = runs.groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     rest = [c for c in docs.columns if c not in (text, "clean", "n_bytes", "n_removed", "n_spans")]
     rows = docs.select(key.alias("doc"), tag.alias("tag"), packed(text).alias("text"), F.struct(*rest).alias("row"))
-    cut = rows.join(runs, ["doc", "tag"], "left").select("row", _without(min_bytes)("text", "runs").alias("cut"))
+    cut = rows.join(runs, ["doc", "tag"], "left").select("row", _without(min_bytes, whole_characters)("text", "runs").alias("cut"))
     return cut.select("row.*", "cut.*")
 
 

@@ -11,6 +11,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -26,13 +27,14 @@ _SAMPLE_BYTES, _DICTIONARY_BYTES = 2 << 20, 1 << 16
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record, which has the HTTP header but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
+        f"WARC-Date: {date}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: application/http;msgtype=response",
@@ -58,6 +60,7 @@ class _Archives:
     def __init__(self, folder: str, size: int):
         self.files, self.folder = FileSystem.from_uri(folder)
         self.size, self.records, self.bytes, self.number = size, [], 0, 0
+        self.run = uuid.uuid4().hex[:12]
 
     def add(self, record: bytes) -> Iterator[tuple[str, int]]:
         self.records.append(record)
@@ -66,7 +69,7 @@ class _Archives:
             yield self.close()
 
     def close(self) -> tuple[str, int]:
-        """A file gets its name once it is whole, so a lost task leaves no half archive, and its second run the same names."""
+        """A file gets its name once it is whole, so a lost task leaves no half archive. A second run of the task has other names."""
         sample, have = [], 0
         for record in self.records:
             if have < _SAMPLE_BYTES:
@@ -75,7 +78,7 @@ class _Archives:
         words = _dictionary(sample)
         words.precompute_compress(level=3)
         pack = zstandard.ZstdCompressor(level=3, dict_data=words).compress
-        name = f"part-{TaskContext.get().partitionId():05d}-{self.number:04d}.warc.zst"
+        name = f"part-{TaskContext.get().partitionId():05d}-{self.number:04d}-{self.run}.warc.zst"
         part = f"{self.folder}/{uuid.uuid4()}.part"
         with self.files.open_output_stream(part) as out:
             content = words.as_bytes()
@@ -93,8 +96,10 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     The payload is the page in UTF-8, empty for a null. Of rows with equal payloads of `least_bytes`
     bytes or more, that with the smallest id is a response and the others revisit it; repeated rows
-    of the smallest id are responses too. A null url has no target header.
+    of the smallest id are responses too. A null url has no target header. All records have the date
+    of this call. A lost task may leave archives that its second run writes again: read those returned.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).cast("bigint").alias("page_id"), F.col(url).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -109,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         for batch in batches:
             columns = (batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to"))
             for values in zip(*(c.to_pylist() for c in columns), strict=True):
-                done += archives.add(_record(*values))
+                done += archives.add(_record(*values, date))
         if archives.records:
             done.append(archives.close())
         yield pa.RecordBatch.from_pylist([{"name": n, "records": k} for n, k in done], pa.schema([("name", pa.string()), ("records", pa.int64())]))
@@ -139,17 +144,24 @@ def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
             yield head, http, payload
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, archives: DataFrame | None = None) -> DataFrame:
     """A row for every record: page_id, url, record_type, refers_to, payload_digest, payload_bytes and payload (null for a revisit).
 
-    The digest of a response is that of the payload as read.
+    The digest of a response is that of the payload as read. `archives` (name) tells which archives of
+    the folder to read, as `write_archives` returns them; by default all.
     """
+    if archives is None:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+        archives = files.select(F.url_decode(F.regexp_extract("path", "[^/]+$", 0)).alias("name"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
         for batch in batches:
-            for content in batch.column("content"):
+            for name in batch.column("name").to_pylist():
                 rows, size = [], 0
-                for head, http, payload in _records(content.as_py()):
+                with files.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    content = file.read()
+                for head, http, payload in _records(content):
                     kind, url = head["WARC-Type"], head.get("WARC-Target-URI")
                     rows.append(
                         {
@@ -168,8 +180,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _schema())
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return files.select("content").mapInArrow(read, f"{_RECORD}, payload binary")
+    names = archives.select("name").repartitionByRange(max(1, archives.count()), "name")
+    return names.mapInArrow(read, f"{_RECORD}, payload binary")
 
 
 def _schema() -> pa.Schema:
@@ -180,5 +192,5 @@ def _schema() -> pa.Schema:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives all pages, reads the archives back and lists their records."""
     archives = f"{shared_folder(spark)}/warc-{uuid.uuid4()}"
-    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    return read_archives(spark, archives).drop("payload")
+    written = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
+    return read_archives(spark, archives, written).drop("payload")
