@@ -38,10 +38,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out passages of 100 bytes or more that came earlier. A character that a cut divides goes with the passage."""
-    left = F.replace(F.make_valid_utf8(F.col("clean").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("clean").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = remove_repeats(docs, whole_characters=True)
+    return cut.withColumn("text", F.col("clean").cast("string")).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
