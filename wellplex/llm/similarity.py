@@ -28,7 +28,7 @@ from wellplex.llm.store import Records, parts, stored, text_tag, texts_of, unpac
 _TABLE = word_table([0x20, *range(0x09, 0x0E)])
 _ROW = [("shingle", "u8"), ("node", "i8"), ("n", "u4")]
 #: How many texts a task remembers having sent.
-_KEEP = 1 << 20
+_KEEP = 1 << 17
 #: How many places in long lists are looked up at once.
 _PROBES = 1 << 20
 
@@ -59,9 +59,13 @@ def _needed(size, percent: int):
     return -(-percent * size // 100)
 
 
-def _extra(size: np.ndarray, percent: int) -> np.ndarray:
-    """How many of its shingles of least hash a set sends beyond those that a partner may lack."""
-    return np.maximum(1, size * (100 - percent) // 200)
+def _extra(percent: int) -> int:
+    """How many of its shingles of least hash a set sends beyond those that a partner may lack, in half percents of its size.
+
+    At least 30 percent go in all. The more of them must be shared, the fewer texts pass that only
+    have common phrases.
+    """
+    return max(100 - percent, 60 - 2 * (100 - percent))
 
 
 def _shared(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
@@ -77,7 +81,7 @@ def _shared(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFram
                 sent.add(int(sets.nodes[k]))
             if len(sent) > _KEEP:
                 sent.clear()
-            many = np.where(use, sets.sizes - _needed(sets.sizes, percent) + _extra(sets.sizes, percent), 0)
+            many = np.where(use, sets.sizes - _needed(sets.sizes, percent) + np.maximum(1, sets.sizes * _extra(percent) // 200), 0)
             take = np.arange(len(sets.text)) - sets.bounds[sets.text] < many[sets.text]
             shingle, node = sets.shingles[take], sets.nodes[sets.text[take]]
             _, first, which, count = np.unique(shingle, return_index=True, return_inverse=True, return_counts=True)
@@ -237,9 +241,9 @@ def _components(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     nodes = rows.filter("node is not null").groupBy("node").agg(F.min("doc").alias("least"), F.min(F.struct(F.coalesce("doc", F.lit(-(1 << 63))).alias("doc"), "tag")).alias("one"), F.max("n_shingles").alias("n"))
 
-    # Each set sends 3 in 2 of the shingles that a partner may lack, of 20 bytes each.
-    shared = _shared(docs, words, percent, parts(docs, 1 << 25, 20 * total * (101 - percent) * 3 // 200))
-    needed = F.expr(f"greatest(1, ({percent} * n + 99) div 100 * {100 - percent} div 200)")
+    # A record has 20 bytes.
+    shared = _shared(docs, words, percent, parts(docs, 1 << 25, 20 * total * (2 * (101 - percent) + _extra(percent)) // 200))
+    needed = F.expr(f"greatest(1, ({percent} * n + 99) div 100 * {_extra(percent)} div 200)")
     candidates = stored(nodes.join(shared, "node").filter(F.col("shared") >= needed).select("node", "one.doc", "one.tag", "n"))
     texts = texts_of(docs.withColumn("doc", F.coalesce("doc", F.lit(-(1 << 63)))), candidates.select("doc", "tag"))
     texts = stored(texts.join(candidates, ["doc", "tag"]).dropDuplicates(["node"]).select("node", "text"))
