@@ -62,7 +62,7 @@ def _power(base: int, n: int) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if size <= 1 << 22:
+        if size <= 1 << 20:
             _powers[base] = known
     return known[:n]
 

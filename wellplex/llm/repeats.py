@@ -185,10 +185,11 @@ def _without(min_bytes: int, whole_characters: bool):
     @F.arrow_udf("struct<clean: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(unpacked(texts), runs, strict=True):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
+        for k, found in enumerate(runs):
+            text = unpacked(texts.slice(k, 1))[0].as_py()
+            data = np.frombuffer(text, np.uint8)
             if not found.is_valid:
-                out.append((text.as_py(), len(data), 0, 0))
+                out.append((text, len(data), 0, 0))
                 continue
             starts, windows = (found.values.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
             depth = np.zeros(len(data) + 1, np.int64)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from wellplex.llm.arrays import BYTE_VALUES, Stretches, flat, ranges
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-_KEEP = 1 << 20
+_KEEP = 1 << 18
 #: White space to the tokenizer, beyond the space separators of Unicode.
 _WHITE = {9, 10, 11, 12, 13, 0x85, 0x2028, 0x2029}
 
