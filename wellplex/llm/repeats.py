@@ -111,7 +111,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     if min_bytes <= _SEED:
         raise ValueError(f"min_bytes must be over {_SEED}")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parts(docs, 1 << 29, size)
+    buckets = parts(docs, 1 << 24, size)  # records take about as much room as the text
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Records(_ROW, buckets)

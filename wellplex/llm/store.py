@@ -54,18 +54,11 @@ def texts_of(docs: DataFrame, members: DataFrame, bits: int = 23) -> DataFrame:
     stay out of the shuffle. With more members than it can tell apart, more texts pass.
     """
     place = F.pmod(F.xxhash64("doc", "tag"), F.lit(1 << bits))
-    maps = members.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    whole = np.zeros(((1 << bits) // 32768 + 2, 4096), np.uint8)
-    for k, found in maps:
-        whole[k] = np.frombuffer(found, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(whole)
-
-    def may_join(places: pa.Array, numbers: pa.Array) -> pa.Array:
-        at, k = places.to_numpy(), numbers.to_numpy()
-        return pa.array((shared.value[k, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    there = F.arrow_udf(may_join, "boolean")(F.bitmap_bit_position(place), F.bitmap_bucket_number(place))
-    return docs.filter(there).select("doc", "tag", packed("text").alias("text"))
+    number, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = members.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")) == 1
+    return docs.join(F.broadcast(maps), number == F.col("number")).filter(there).select("doc", "tag", packed("text").alias("text"))
 
 
 def unpacked(frames: pa.Array) -> pa.Array:
