@@ -32,6 +32,13 @@ def test_main_text_is_the_article(spark):
         assert [r[0] for r in found] == [text, text, "", "", ""]
 
 
+def test_deeply_nested_pages_are_read_in_one_pass():
+    deep = 100_000  # searching all open elements at each tag would take hours
+    page = main_text._Page("<p>Above<table><td><p>Cell" + "<div>" * deep + "Within" + "</b>" * deep)
+    assert [parts for _, parts in page.blocks] == [["Above"], ["Cell"], ["Within"]]
+    assert len(page.parents) == deep + 5
+
+
 def test_names_of_furniture_are_only_evidence(spark):
     body = "".join(f"<p>Paragraph {k} has a sentence that is long enough to be read as text of the page.</p>" for k in range(4))
     text = "\n".join(f"Paragraph {k} has a sentence that is long enough to be read as text of the page." for k in range(4))

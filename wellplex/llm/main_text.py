@@ -55,6 +55,7 @@ class _Page(HTMLParser):
         self.parents, self.seen, self.tags = [-1], [["tag:"]], [""]
         self.own, self.links = [0], [0]
         self.open: list[tuple[str, int]] = []  # tag, node before it
+        self.places: dict[str, list[int]] = {}  # where each tag is open
         self.node, self.hidden, self.in_link = 0, 0, 0
         self.blocks: list[tuple[int, list[str]]] = []
         self.fresh = True
@@ -64,18 +65,22 @@ class _Page(HTMLParser):
     def _end(self, at: int) -> None:
         """Ends the open element at this place, and all within."""
         for tag, _ in self.open[at:]:
+            self.places[tag].pop()
             self.hidden -= tag in _HIDDEN
             self.in_link -= tag == "a"
             self.fresh |= tag not in _INLINE
         self.node = self.open[at][1]
         del self.open[at:]
 
+    def _last(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
     def _end_last(self, tags: set[str], within: set[str]) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                return self._end(at)
-            if self.open[at][0] in within:
-                return None
+        """Ends the innermost open element with one of these tags, unless one of `within` began after it."""
+        at = self._last(tags)
+        if at > self._last(within):
+            self._end(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -89,6 +94,7 @@ class _Page(HTMLParser):
             self._end_last({"p"}, {"table", "button", "object"})
             if tag in _ENDS:
                 self._end_last(_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, self.node))
         self.hidden += tag in _HIDDEN
         self.in_link += tag == "a"
@@ -102,9 +108,9 @@ class _Page(HTMLParser):
             self.node, self.fresh = len(self.parents) - 1, True
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                return self._end(at)
+        at = self._last({tag})
+        if at >= 0:
+            self._end(at)
 
     def handle_data(self, data: str) -> None:
         if self.hidden > 0:
