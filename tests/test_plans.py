@@ -36,3 +36,7 @@ def test_manifest_slice_pushes_source_to_the_scan(spark, root, capsys):
     plan = _plan(manifest.manifest_slice(spark, root), capsys)
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
     assert any("EqualTo(Metadata_Source,source_3)" in p for p in pushed)
+
+
+def test_store_audit_broadcasts_no_urls(spark, root, capsys):
+    assert "Broadcast" not in _plan(images.image_store_audit(spark, root), capsys)

@@ -34,7 +34,7 @@ def wanted_urls(manifest: DataFrame) -> DataFrame:
 def lookup_objects(urls: DataFrame, objects: DataFrame) -> DataFrame:
     """Status, length and body of each wanted URL in the object store."""
     o = objects.select("url", "content")
-    j = urls.join(o, "url", "left")
+    j = urls.join(o.hint("merge"), "url", "left")
     n = F.octet_length("content").cast("long")
     status = F.when(F.col("content").isNull(), F.lit("not_found")).when(n == 0, F.lit(I.EMPTY)).otherwise(F.lit(I.OK))
     return j.select("url", status.alias("status"), n.alias("n_bytes"), F.when(n > 0, F.col("content")).alias("content"))
@@ -58,7 +58,8 @@ def store_audit(objects: DataFrame, load_data: DataFrame) -> DataFrame:
     plain = urls.select(F.col("u.plain").alias("url")).distinct().withColumn("named_plain", F.lit(True))
     repaired = urls.select(F.col("u.repaired").alias("url")).distinct().withColumn("named_repaired", F.lit(True))
     o = objects.select("url", F.octet_length("content").cast("long").alias("n_bytes"), "size")
-    j = o.join(plain, "url", "left").join(repaired, "url", "left")
+    # Merged, not broadcast: the URLs are many times larger than the compressed names they are made of.
+    j = o.join(plain.hint("merge"), "url", "left").join(repaired.hint("merge"), "url", "left")
     return j.select(
         "url",
         "n_bytes",
