@@ -2,7 +2,9 @@
 
 import re
 
+from wellplex.operators import manifest as M
 from wellplex.plans import cells, images, manifest
+from wellplex.sources.tables import Tables
 
 
 def _plan(df, capsys):
@@ -40,3 +42,10 @@ def test_manifest_slice_pushes_source_to_the_scan(spark, root, capsys):
 
 def test_store_audit_broadcasts_no_urls(spark, root, capsys):
     assert "Broadcast" not in _plan(images.image_store_audit(spark, root), capsys)
+
+
+def test_site_rows_are_not_broadcast(spark, root, capsys):
+    tables = Tables(spark, root)
+    wells = M.treated_wells(tables.plate, tables.well, tables.compound).localCheckpoint()
+    sites = M.assign_batches(M.well_sites(wells, tables.load_data))
+    assert "Broadcast" not in _plan(sites, capsys)
