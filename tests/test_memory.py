@@ -34,6 +34,19 @@ def test_sites_alone_carry_no_crops():
     assert rows["kind"].tolist() == ["site"] * 3 and rows["n_crops"].tolist() == [4] * 3
 
 
+def test_planes_leave_in_bounded_frames():
+    stacks = _stacks(100)
+    frames = list(SEG._plane_batches(SegmentationParams(), False)(iter([stacks])))
+    assert len(frames) == 2 and sum(map(len, frames)) == 500
+
+
+def test_decoded_pages_leave_in_bounded_frames():
+    content = I.encode_tiff([np.zeros((1000, 1000))])
+    objects = pd.DataFrame({"url": [f"u{k}" for k in range(7)], "content": [content] * 7})
+    frames = list(I._page_batches(iter([objects])))
+    assert len(frames) > 2 and [u for f in frames for u in f["url"]] == list(objects["url"])
+
+
 def test_parts_keep_every_row_in_order():
     rows = pd.Series([b"12345", None, b"", b"1234567890123", b"1", b"2"])
     found = list(parts(rows, rows, 5))
