@@ -52,3 +52,10 @@ def test_parts_keep_every_row_in_order():
     found = list(parts(rows, rows, 5))
     assert pd.concat(found).equals(rows) and len(found) > 2
     assert [len(x) for x in parts(rows[:0], rows[:0])] == [0]
+
+
+def test_areas_need_only_the_masks():
+    masks = np.zeros((2, 4, 4), dtype="<f4")
+    masks[0, 1, 1], masks[1, 1:3, 1:3] = 1, 1
+    areas = crops._mask_areas.func(pd.Series([masks.tobytes()]), pd.Series([[7, 4, 4]]))
+    assert areas.values.tolist() == [[1, 4]]

@@ -83,12 +83,11 @@ AREAS = T.StructType(
 def _mask_areas(data: pd.Series, shape: pd.Series) -> pd.DataFrame:
     nuc, cell = [], []
     for d, s in zip(data, shape):
-        planes = None if d is None or s is None else _planes(d, s)
-        if planes is None or planes.shape[0] < 2 or len(s) < 2:
+        if d is None or s is None or len(s) < 2 or s[0] < 2:
             nuc.append(None)
             cell.append(None)
             continue
-        masks = planes[:2].reshape(2, int(s[1]), math.prod(int(n) for n in s[2:]))
+        masks = np.frombuffer(d, dtype="<f4").reshape(2, int(s[1]), math.prod(int(n) for n in s[2:]))
         nuc.append(largest_region_area(masks[0] > 0))
         cell.append(largest_region_area(masks[1] > 0))
     return pd.DataFrame({"nucleus_area": pd.array(nuc, dtype="Int64"), "cell_area": pd.array(cell, dtype="Int64")})
@@ -97,10 +96,12 @@ def _mask_areas(data: pd.Series, shape: pd.Series) -> pd.DataFrame:
 def mask_areas(crop: Column | str = "crop") -> Column:
     """Areas of the largest 8-connected region of the nucleus mask (plane 0)
     and the cell mask (plane 1); null for an invalid crop or one with fewer
-    than two planes."""
+    than two planes. Only the two masks of a crop go to Python."""
     c = col_or_name(crop)
-    data = F.when(is_valid(c), c.getField("data"))
-    return F.when(is_valid(c), _mask_areas(data, c.getField("shape")))
+    data, shape = c.getField("data"), c.getField("shape")
+    n_plane = F.aggregate(F.filter(shape, lambda _, i: i > 0), F.lit(1).cast("long"), lambda acc, x: acc * x.cast("long"))
+    masks = F.substring(data, F.lit(1), F.least(F.lit(8) * n_plane, F.octet_length(data).cast("long")).cast("int"))
+    return F.when(is_valid(c), _mask_areas(F.when(is_valid(c), masks), shape))
 
 
 CHANNEL_MEANS = ["dna", "agp", "er", "mito", "rna"]
