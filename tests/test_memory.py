@@ -59,3 +59,11 @@ def test_areas_need_only_the_masks():
     masks[0, 1, 1], masks[1, 1:3, 1:3] = 1, 1
     areas = crops._mask_areas.func(pd.Series([masks.tobytes()]), pd.Series([[7, 4, 4]]))
     assert areas.values.tolist() == [[1, 4]]
+
+
+def test_image_sizes_are_found_once_per_site(spark):
+    site = ["source_1", "B", "P", "A01", "1", "a", "b", "c", "d", None] + ["s3://x/"] * 5
+    load_data = spark.createDataFrame([site, site], SCHEMAS["load_data"])
+    objects = spark.createDataFrame([("s3://x/a", 5), ("s3://x/c", 7), ("s3://x/z", 9)], "url string, size bigint")
+    (row,) = IM.with_image_sizes(load_data, objects).collect()
+    assert (row.n_images, row.n_missing, row.n_bytes) == (2, 3, 12)
