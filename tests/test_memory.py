@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from wellplex.functions import crops
 from wellplex.functions.parts import PART, parts
 from wellplex.functions.segment import SegmentationParams
 from wellplex.operators import images as IM
 from wellplex.operators import segmentation as SEG
+from wellplex.plans.images import selection_stacks
 from wellplex.sources import images as I
 from wellplex.sources.tables import SCHEMAS, SOURCE
 
@@ -67,3 +69,10 @@ def test_image_sizes_are_found_once_per_site(spark):
     objects = spark.createDataFrame([("s3://x/a", 5), ("s3://x/c", 7), ("s3://x/z", 9)], "url string, size bigint")
     (row,) = IM.with_image_sizes(load_data, objects).collect()
     assert (row.n_images, row.n_missing, row.n_bytes) == (2, 3, 12)
+
+
+def test_each_site_is_segmented_once(spark, root):
+    every = selection_stacks(spark, root).select("id", "spec_id")
+    once = {(r.id, r.spec_id) for r in every.groupBy("id").agg(F.min("spec_id").alias("spec_id")).collect()}
+    found = selection_stacks(spark, root, first_spec_only=True).select("id", "spec_id").collect()
+    assert len(found) == len(once) and {(r.id, r.spec_id) for r in found} == once
