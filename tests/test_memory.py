@@ -8,10 +8,11 @@ from wellplex.functions import crops
 from wellplex.functions.parts import PART, parts
 from wellplex.functions.segment import SegmentationParams
 from wellplex.operators import images as IM
+from wellplex.operators import manifest as M
 from wellplex.operators import segmentation as SEG
 from wellplex.plans.images import selection_stacks
 from wellplex.sources import images as I
-from wellplex.sources.tables import SCHEMAS, SOURCE
+from wellplex.sources.tables import SCHEMAS, SOURCE, WELL_KEYS
 
 
 def _stacks(n):
@@ -76,3 +77,14 @@ def test_each_site_is_segmented_once(spark, root):
     once = {(r.id, r.spec_id) for r in every.groupBy("id").agg(F.min("spec_id").alias("spec_id")).collect()}
     found = selection_stacks(spark, root, first_spec_only=True).select("id", "spec_id").collect()
     assert {(r.id, r.spec_id) for r in found} == once
+
+
+def test_large_site_tables_are_cut_by_their_rows(spark, monkeypatch):
+    rows = spark.range(100)
+    assert M.site_parts(rows) is None
+    monkeypatch.setattr(M, "SITES_AT_ONCE", 3)
+    assert M.site_parts(rows) == 34
+    site = spark.createDataFrame([["source_1", "B", "P", "A01", str(k), *["a"] * 5, *["s3://x/"] * 5] for k in range(100)], SCHEMAS["load_data"])
+    wells = site.select(*WELL_KEYS).distinct().selectExpr("*", "'' Metadata_PlateType", "'' Metadata_InChIKey", "'' Metadata_InChI")
+    found = M.well_sites(wells, site, parts=M.site_parts(site))
+    assert found.count() == 100 and "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
