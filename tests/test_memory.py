@@ -12,7 +12,7 @@ from wellplex.operators import manifest as M
 from wellplex.operators import segmentation as SEG
 from wellplex.plans.images import selection_stacks
 from wellplex.sources import images as I
-from wellplex.sources.tables import SCHEMAS, SOURCE, WELL_KEYS
+from wellplex.sources.tables import CHANNELS, SCHEMAS, SOURCE, WELL_KEYS
 
 
 def _stacks(n):
@@ -79,6 +79,16 @@ def test_each_site_is_segmented_once(spark, root):
     assert {(r.id, r.spec_id) for r in found} == once
 
 
+def test_shapes_are_read_before_images_are_shuffled(spark):
+    sites = spark.createDataFrame([("a", *["u"] * 4, None)], "id string, " + ", ".join(f"s3_Orig{c} string" for c in CHANNELS))
+    image = bytes(I.encode_tiff([np.zeros((3, 4))]))
+    objects = spark.createDataFrame([("u", image), ("v", b"")], "url string, content binary")
+    planes = IM.channel_planes(sites, objects, ["id"], with_pixels=False)
+    plan = planes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("ArrowEvalPython") :]
+    assert sorted((r.status, r.height, r.width) for r in planes.collect()) == [("missing_object", None, None)] + [("ok", 3, 4)] * 4
+
+
 def test_large_site_tables_are_cut_by_their_rows(spark, monkeypatch):
     rows = spark.range(100)
     assert M.site_parts(rows) is None
