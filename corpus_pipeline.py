@@ -24,11 +24,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     A lang that is set stays, whatever the text looks like. Where no document has one to learn from, all stay null.
     """
     model = fit_languages(docs)
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found_language", predict_language(model, F.col("text"))["lang_pred"])
-    named = found.filter("found_language <> 'und'").withColumn("lang", F.coalesce("lang", "found_language"))
-    return named.select(docs.columns)
+        return written
+    # The filter doesn't ask for the prediction, as Spark would then send all texts to Python twice.
+    return written.withColumn("lang", F.coalesce("lang", predict_language(model, F.col("text"))["lang_pred"]))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -205,3 +205,10 @@ def test_toxicity_of_any_word(spark, kind):
         assert all(w.encode("utf-32-le") in model.toxic for w in many)
     found = docs.filter("doc_id >= 1400").select("toxic", toxicity.toxicity(model, F.col("text")).alias("score")).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) >= 190
+
+
+def test_texts_go_to_the_language_model_once(spark):
+    docs = spark.createDataFrame([(1, "lolo", "aa"), (2, "tata", None), (3, "12", "aa")], "doc_id bigint, text string, lang string")
+    named = identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in named.collect()) == [(1, "aa"), (2, "aa")]
+    assert named._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
