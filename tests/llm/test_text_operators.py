@@ -3,11 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_passages, identify_language
 from wellplex.llm import contamination, fingerprints, languages, repeats, similarity, toxicity
+from wellplex.llm.store import Records
 
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -207,6 +209,15 @@ def test_toxicity_of_any_word(spark, kind):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) >= 190
 
 
+def test_shared_shingles_of_many_texts_are_counted_in_few_rows():
+    rows = {"shingle": np.repeat(np.arange(1, 501, dtype=np.uint64), 2), "node": np.arange(1000) % 999, "n": np.zeros(1000)}
+    sent = Records(similarity._ROW, 1)
+    met = similarity._meet(4)(Records.table([*sent.add(rows["shingle"], **rows), *sent.rest()]))
+    found = Records.read(similarity._COUNT, met)
+    assert met.num_rows <= 4 and dict(zip(found["node"].tolist(), found["n"].tolist())) == {0: 2} | {k: 1 for k in range(1, 999)}
+    assert similarity._meet(4)(Records.table([])).num_rows == 0
+
+
 def test_texts_go_to_the_language_model_once(spark):
     docs = spark.createDataFrame([(1, "lolo", "aa"), (2, "tata", None), (3, "12", "aa")], "doc_id bigint, text string, lang string")
     named = identify_language(spark, docs, "")

@@ -27,6 +27,7 @@ from wellplex.llm.store import Records, parts, stored, text_tag, texts_of, unpac
 #: Words are what white space leaves.
 _TABLE = word_table([0x20, *range(0x09, 0x0E)])
 _ROW = [("shingle", "u8"), ("node", "i8"), ("n", "u4")]
+_COUNT = [("node", "i8"), ("n", "u4")]
 #: How many texts a task remembers having sent.
 _KEEP = 1 << 17
 #: How many places in long lists are looked up at once.
@@ -68,6 +69,28 @@ def _extra(percent: int) -> int:
     return max(100 - percent, 60 - 2 * (100 - percent))
 
 
+def _meet(buckets: int):
+    """Counts for the nodes of a bucket which of their shingles others sent too. A node is in many buckets, so counts go on packed, not as rows."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        rows = Records.read(_ROW, table)
+        known = rows["shingle"] == 0
+        order = np.lexsort([rows["node"], rows["shingle"]])
+        shingle, node, n = (x[order][~known[order]] for x in (rows["shingle"], rows["node"], rows["n"]))
+        new = np.ones(len(shingle), bool)
+        new[1:] = shingle[1:] != shingle[:-1]
+        other = new.copy()
+        other[1:] |= node[1:] != node[:-1]
+        group = np.cumsum(new) - 1
+        counts = other & (n == 0) & (np.bincount(group, other)[group] > 1) if len(group) else new
+        nodes, which = np.unique(np.concatenate([node[counts], rows["node"][known]]), return_inverse=True)
+        many = np.bincount(which, np.concatenate([np.ones(counts.sum()), rows["n"][known]]), len(nodes))
+        out = Records(_COUNT, buckets)
+        return Records.table([*out.add(mix(nodes.view(np.uint64)), node=nodes, n=many), *out.rest()])
+
+    return meet
+
+
 def _shared(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """For each node (a set), n: how many of its shingles of least hash other sets sent too, or more."""
 
@@ -93,23 +116,13 @@ def _shared(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFram
             yield from out.add(mix(known.view(np.uint64)), shingle=0, node=known, n=n)
         yield from out.rest()
 
-    def meet(table: pa.Table) -> pa.Table:
-        rows = Records.read(_ROW, table)
-        known = rows["shingle"] == 0
-        order = np.lexsort([rows["node"], rows["shingle"]])
-        shingle, node, n = (x[order][~known[order]] for x in (rows["shingle"], rows["node"], rows["n"]))
-        new = np.ones(len(shingle), bool)
-        new[1:] = shingle[1:] != shingle[:-1]
-        other = new.copy()
-        other[1:] |= node[1:] != node[:-1]
-        group = np.cumsum(new) - 1
-        counts = other & (n == 0) & (np.bincount(group, other)[group] > 1) if len(group) else new
-        nodes, which = np.unique(np.concatenate([node[counts], rows["node"][known]]), return_inverse=True)
-        total = np.bincount(which, np.concatenate([np.ones(counts.sum()), rows["n"][known]]), len(nodes))
-        return pa.table({"node": nodes, "shared": total.astype(np.int64)})
+    def total(table: pa.Table) -> pa.Table:
+        rows = Records.read(_COUNT, table)
+        nodes, which = np.unique(rows["node"], return_inverse=True)
+        return pa.table({"node": nodes, "shared": np.bincount(which, rows["n"], len(nodes)).astype(np.int64)})
 
-    found = docs.mapInArrow(send, Records.schema).groupBy("bucket").applyInArrow(meet, "node bigint, shared bigint")
-    return found.groupBy("node").agg(F.sum("shared").alias("shared"))
+    met = docs.mapInArrow(send, Records.schema).groupBy("bucket").applyInArrow(_meet(buckets), Records.schema)
+    return met.groupBy("bucket").applyInArrow(total, "node bigint, shared bigint")
 
 
 def _ties(texts: DataFrame, words: int, percent: int) -> DataFrame:

@@ -111,6 +111,11 @@ class Records:
                 ["bucket", "n", "records"],
             )
 
+    @staticmethod
+    def table(batches: list[pa.RecordBatch]) -> pa.Table:
+        """All that was given out, as one table, also if that is nothing."""
+        return pa.Table.from_batches(batches, pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("records", pa.binary())]))
+
     @staticmethod
     def read(kind: list[tuple[str, str]], table: pa.Table) -> dict[str, np.ndarray]:
         """The columns of all records in these rows."""
