@@ -98,3 +98,19 @@ def test_large_site_tables_are_cut_by_their_rows(spark, monkeypatch):
     wells = site.select(*WELL_KEYS).distinct().selectExpr("*", "'' Metadata_PlateType", "'' Metadata_InChIKey", "'' Metadata_InChI")
     found = M.well_sites(wells, site, parts=M.site_parts(site))
     assert found.count() == 100 and "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sites_of_many_specs_are_numbered_before_they_are_expanded(spark):
+    # made-up plates: two specs share one of them, and the site table holds a repeated row
+    keys = [["source_1", "B", plate, well, site] for plate in ("P1", "P2") for well in ("A02", "A10", "B01") for site in ("10", "9", "x")]
+    load_data = spark.createDataFrame([[*k, *["a"] * 5, *["s3://x/"] * 5] for k in [*keys, keys[0]]], SCHEMAS["load_data"])
+    chosen = [(1, "P1", "A10"), (1, "P2", "A02"), (1, "P2", "B01"), (2, "P2", "A02"), (2, "P2", "C01")]
+    rows = [(spec, "source_1", "B", plate, well, "", "", "") for spec, plate, well in chosen]
+    labels = ["Metadata_PlateType", "Metadata_InChIKey", "Metadata_InChI"]
+    wells = spark.createDataFrame(rows, ", ".join(["spec_id long", *(f"{c} string" for c in [*WELL_KEYS, *labels])]))
+    found = M.batched_sites(wells, load_data, ["spec_id"], size=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")] and "Metadata_Well" in plan[plan.index("SortMergeJoin") :].split("\n")[0]
+    want = M.assign_batches(M.well_sites(wells, load_data, ["spec_id"]), ["spec_id"], 4)
+    columns = ["spec_id", *WELL_KEYS, "Metadata_Site", "position", "snakemake_batch"]
+    assert sorted(found.select(columns).collect()) == sorted(want.select(columns).collect()) and found.count() == 12
