@@ -114,3 +114,17 @@ def test_sites_of_many_specs_are_numbered_before_they_are_expanded(spark):
     want = M.assign_batches(M.well_sites(wells, load_data, ["spec_id"]), ["spec_id"], 4)
     columns = ["spec_id", *WELL_KEYS, "Metadata_Site", "position", "snakemake_batch"]
     assert sorted(found.select(columns).collect()) == sorted(want.select(columns).collect()) and found.count() == 12
+
+
+def test_stacks_of_a_work_batch_are_made_in_one_task(spark):
+    rows = [(f"site{k}", f"batch{k % 3}", c, "ok", 1, 1, [k]) for k in range(60) for c in CHANNELS]
+    planes = spark.createDataFrame(rows, "id string, snakemake_batch string, channel string, status string, height int, width int, pixels array<int>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        stacks = IM.site_stacks(planes, ["id", "snakemake_batch"], together=["snakemake_batch"])
+        found = stacks.select("id", "snakemake_batch", "stack", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len({(r.snakemake_batch, r.task) for r in found}) == 3
+    assert sorted(r.stack for r in found) == [[k] * 5 for k in range(60)]
