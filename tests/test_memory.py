@@ -1,10 +1,13 @@
 """Images and crops pass through Python in bounded parts, however many rows come at once."""
 
+import weakref
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from wellplex.functions import crops
+from wellplex.functions import segment as SG
 from wellplex.functions.parts import PART, parts
 from wellplex.functions.segment import SegmentationParams
 from wellplex.operators import images as IM
@@ -43,6 +46,31 @@ def test_planes_leave_in_bounded_frames():
     assert len(frames) == 2 and sum(map(len, frames)) == 500
 
 
+def test_no_batch_of_stacks_is_kept_while_the_next_is_read():
+    given = []
+
+    def batches():
+        for _ in range(3):
+            assert all(x() is None for x in given)
+            batch = [_stacks(2)]
+            given.append(weakref.ref(batch[0]))
+            yield batch.pop()
+
+    run = SEG._measure_batches(lambda: SG.bright_regions, SEG.cell_measures, ["cell_id", "nucleus_area", "cell_area", "mean_dna"])
+    assert [len(f) for f in run(batches())] == [8] * 3
+
+
+def test_stacks_in_files_are_decoded_and_measured_in_one_pass(spark):
+    stack = _stacks(1)["stack"][0].reshape(5, 96, 96)
+    bodies = {"good": list(stack), "four": list(stack[:4]), "mixed": [*stack[:4], stack[4, :9]]}
+    files = [(k, bytes(I.encode_tiff(v))) for k, v in bodies.items()] + [("empty", b""), ("none", None), ("cut", b"II*")]
+    found = SEG.measure_sites(
+        spark.createDataFrame(files, "id string, content binary"), lambda: SG.bright_regions, SEG.cell_measures, SEG.MEASURES
+    )
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
+    assert [(r.id, r.nucleus_area, r.error) for r in found.collect()] == [("good", 196, None)] * 4
+
+
 def test_decoded_pages_leave_in_bounded_frames():
     content = I.encode_tiff([np.zeros((1000, 1000))])
     objects = pd.DataFrame({"url": [f"u{k}" for k in range(7)], "content": [content] * 7})
